@@ -52,8 +52,10 @@ TRIPS_COLUMNS = [
 ]
 TRIPS_PARTITION_COLUMN = "partition_date"
 
+_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "timestamp_ntz": T.TimestampNTZType()}
+
 TRIPS_SCHEMA = T.StructType(
-    [T.StructField(name, T._parse_datatype_string(kind)) for name, kind, _ in TRIPS_COLUMNS]
+    [T.StructField(name, _TYPES[kind]) for name, kind, _ in TRIPS_COLUMNS]
     + [T.StructField(TRIPS_PARTITION_COLUMN, T.StringType())])
 
 
