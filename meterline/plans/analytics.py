@@ -254,3 +254,9 @@ from trip_records
 where tpep_pickup_datetime >= timestamp '2023-01-01' and tpep_pickup_datetime < timestamp '2023-04-01'
 group by 1, 2
 """
+
+HEAVY_HITTER_ZONES_SQL = """
+with n as (select count(*) as n from trip_records where PULocationID is not null)
+select PULocationID as pickup_zone_id, count(*)::bigint as num_trips, count(*) / any_value(n.n) as share
+from trip_records, n where PULocationID is not null group by 1 having count(*) >= 0.01 * any_value(n.n)
+"""

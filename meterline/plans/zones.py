@@ -183,3 +183,12 @@ MONTHLY_REFRESH_JOB_SQL = ZONE_TRIP_STATS_SQL
 ZONE_CSV_ROUNDTRIP_SQL = "select * from zone_lookup"
 
 ZONE_TABLE_SQL = ZONE_TRIP_STATS_SQL
+
+ZONE_MAP_LAYER_SQL = f"""
+with s as ({ZONE_TRIP_STATS_SQL}),
+f as (select row_number() over (order by zone, geometry) - 1 as feature_id, * from s),
+b as (select min(num_trips) as lo, max(num_trips) as hi from f)
+select feature_id::bigint as feature_id, zone, geometry, num_trips,
+       case when hi = lo then 0.0 else (num_trips - lo)::double / (hi - lo) end as color_position
+from f, b
+"""

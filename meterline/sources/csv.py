@@ -19,14 +19,21 @@ CSV_OPTIONS = {
 }
 
 
+_NULL_MARKER = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     out = df.coalesce(1) if single_file else df
     out.write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read with declared types; fields may span lines."""
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true")
+    """Read with declared types; fields may span lines.
+
+    The parser reports an unquoted empty field as the null marker and a quoted ``""`` as
+    the empty value; a marker that cannot occur in text keeps the two apart.
+    """
+    opts = dict(CSV_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", multiLine="true")
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
