@@ -1,4 +1,4 @@
-"""Keyed upserts and distributed row numbering."""
+"""Keyed upserts."""
 
 from __future__ import annotations
 
@@ -14,24 +14,3 @@ def upsert_by_key(existing: DataFrame, new_rows: DataFrame, key: list[str]) -> D
     keys = new_rows.select(*key).distinct()
     kept = existing.join(keys, key, "left_anti")
     return kept.unionByName(new_rows, allowMissingColumns=True)
-
-
-def dense_index(df: DataFrame, order_cols: list[str], name: str = "row_index") -> DataFrame:
-    """Number rows 0, 1, 2, ... in ascending order of ``order_cols`` (which must be unique).
-
-    The rows are range-partitioned and sorted; each row gets its position within its
-    partition, plus the number of rows in all earlier partitions. Only the per-partition
-    counts (one row per partition) are combined in one place.
-    """
-    sorted_rows = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = sorted_rows.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-    offsets = counts.select("_part", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long")).drop(
-        "_mid", "_part", "_pos", "_offset")

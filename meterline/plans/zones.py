@@ -8,14 +8,13 @@ per-id counts meet the zone rows, so grouping on the long WKT text touches a few
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.wkt import geojson_geometry, geometry_type, ring_count, wkt_coordinates, wkt_tag
 from meterline.operators.calendar import month_keys
 from meterline.operators.joins import bounded_broadcast
-from meterline.operators.keyed import dense_index
 from meterline.plans.trips import month_file_rows, refresh_zones, trips_table, load_trip_month
 from meterline.session import workspace
 from meterline.sources.csv import read_csv, write_csv
@@ -44,8 +43,14 @@ def zone_trip_stats(trips: DataFrame, zones: DataFrame, borough: str | None = No
 
 
 def zone_features(stats: DataFrame) -> DataFrame:
-    """Stats numbered from 0 by (zone, geometry text), with parsed GeoJSON geometry."""
-    numbered = dense_index(stats, ["zone", "geometry"], "feature_id")
+    """Stats numbered from 0 by (zone, geometry text), with parsed GeoJSON geometry.
+
+    Zone statistics hold at most one row per zone-file row (the trips are already
+    aggregated away), so numbering them with one ordered window is a sort of a few
+    hundred rows, whatever the trip volume.
+    """
+    order = Window.orderBy("zone", "geometry")
+    numbered = stats.withColumn("feature_id", (F.row_number().over(order) - 1).cast("long"))
     coords = wkt_coordinates(F.col("geometry"))
     gtype = geometry_type(F.col("geometry"), coords)
     return (numbered.withColumn("_coords", coords).withColumn("_gtype", gtype)

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.plans.requests import (answer_valid_requests, change_feed, cursor_state, request_file_listing,
-                                      run_ledger, validate_requests)
+from meterline.plans.requests import (answer_valid_requests, borough_day_hour_counts, change_feed, cursor_state,
+                                      request_file_listing, run_ledger, validate_requests)
 from meterline.streaming.common import read_batches, run_to_end, write_batch
 
 LISTING_SCHEMA = ("inbox string, poll_no bigint, polled_at timestamp_ntz, file_name string, is_file boolean, "
@@ -29,7 +29,10 @@ def listing_stream(spark: SparkSession, landing: str, files_per_batch: int = 4)
 
 
 def answer_stream(stream: DataFrame, trips: DataFrame, zones: DataFrame, root: str, checkpoint: str) -> None:
-    paths = {k: f"{root}/{k}" for k in ["answers", "rejects", "ledger", "cursor"]}
+    paths = {k: f"{root}/{k}" for k in ["answers", "rejects", "ledger", "cursor", "trip_counts"]}
+    # The trips do not change while requests stream in: reduce them once to the
+    # per-borough day-hour counts every batch joins against.
+    borough_day_hour_counts(trips, zones).write.mode("overwrite").parquet(paths["trip_counts"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -42,7 +45,8 @@ def answer_stream(stream: DataFrame, trips: DataFrame, zones: DataFrame, root: s
             listing = request_file_listing(batch)
             versions = run_ledger(change_feed(listing, cursor), processed).persist()
             validated = validate_requests(versions, batch).persist()
-            write_batch(answer_valid_requests(trips, zones, validated), paths["answers"], batch_id)
+            counts = spark.read.parquet(paths["trip_counts"])
+            write_batch(answer_valid_requests(None, None, validated, counts), paths["answers"], batch_id)
             write_batch(validated.where(F.col("status") == "rejected"), paths["rejects"], batch_id)
             write_batch(versions, paths["ledger"], batch_id)
             seen = cursor_state(batch, listing)
