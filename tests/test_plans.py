@@ -1,11 +1,19 @@
 """Plan shape: filters reach the scan, zones are broadcast, no Python runs in the trip queries."""
 
+import contextlib
+import io
+
 from meterline.plans import profiles, weekly, zones
 from tests.conftest import data_dir
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_profile_pushes_time_filter_and_broadcasts_zones(spark):
@@ -29,4 +37,4 @@ def test_weekly_totals_prunes_columns(spark):
     p = plan(weekly.weekly_totals(spark, trips, week_keys("2023-01-01", "2023-04-01")))
     assert "ReadSchema: struct<VendorID:int,tpep_pickup_datetime:timestamp_ntz,passenger_count:double," \
            "trip_distance:double,total_amount:double>" in p
-    assert "LessThan(tpep_pickup_datetime,2023-03-26T00:00)" in p
+    assert "LessThan(tpep_pickup_datetime,2023-03-26T00:00)" in p.replace(" ", "")
