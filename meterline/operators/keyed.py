@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def upsert_by_key(existing: DataFrame, new_rows: DataFrame, key: list[str]) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.keyed import upsert_by_key
 from meterline.operators.nested import child_rows, flatten, row_id
 from meterline.session import workspace
 from meterline.sources.tables import read_table

@@ -11,9 +11,8 @@ Targets must be on a file system the executors mount (a local or network path).
 
 from __future__ import annotations
 
-import sys
-
 import os
+import sys
 import urllib.error
 import urllib.request
 import uuid

@@ -11,13 +11,11 @@ JSON array, and every element becomes one row holding its JSON text.
 
 from __future__ import annotations
 
-import sys
-
 import json
+import sys
 import urllib.request
 
 from pyspark import cloudpickle
-
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Code of this module runs in Python workers; ship it by value so executors need not have

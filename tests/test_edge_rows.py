@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterline.operators.calendar import month_keys, week_keys
 from meterline.plans import profiles, requests, trips as trip_jobs, weekly, zones as zone_jobs
