@@ -42,6 +42,21 @@ def zone_trip_stats(trips: DataFrame, zones: DataFrame, borough: str | None = No
             .agg(F.sum("n").cast("long").alias("num_trips")))
 
 
+def zone_trip_stats_by_month(trips: DataFrame, zones: DataFrame, borough: str) -> DataFrame:
+    """Zone statistics of one borough per monthly file: the per-month layers of the map.
+
+    Summed over the months they give :func:`zone_trip_stats`. Trips are counted per
+    (month, zone id) first, so the join sees months x zone ids rows.
+    """
+    counts = (trips.where(F.col("pickup_zone_id").isNotNull())
+              .groupBy(F.col("partition_date").alias("file_month"), "pickup_zone_id")
+              .agg(F.count(F.lit(1)).alias("n")))
+    z = zones.where(F.col("geometry").isNotNull() & (F.col("borough") == F.lit(borough)))
+    j = counts.join(F.broadcast(z), counts["pickup_zone_id"] == z["zone_id"], "inner")
+    return (j.groupBy("file_month", "zone", "borough", "geometry")
+            .agg(F.sum("n").cast("long").alias("num_trips")))
+
+
 def zone_features(stats: DataFrame) -> DataFrame:
     """Stats numbered from 0 by (zone, geometry text), with parsed GeoJSON geometry.
 
@@ -108,6 +123,11 @@ def run_zone_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats
 
 
+def run_zone_trip_stats_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips, zones = _inputs(spark, data_dir)
+    return zone_trip_stats_by_month(trips, zones, STATS_BOROUGH)
+
+
 def run_zone_stats_all_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zones = _inputs(spark, data_dir)
     return zone_trip_stats(trips, zones, None)
@@ -197,3 +217,10 @@ select feature_id::bigint as feature_id, zone, geometry, num_trips,
        case when hi = lo then 0.0 else (num_trips - lo)::double / (hi - lo) end as color_position
 from f, b
 """
+
+ZONE_TRIP_STATS_BY_MONTH_SQL = """
+select t.file_month, z.zone, z.borough, z.the_geom as geometry, count(*)::bigint as num_trips
+from trip_records t join zone_lookup z on t.PULocationID = z.LocationID
+where z.borough = 'Northgate' and z.the_geom is not null
+group by 1, 2, 3, 4
+"""
