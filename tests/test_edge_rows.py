@@ -8,6 +8,7 @@ from meterline.operators.calendar import month_keys, week_keys
 from meterline.plans import profiles, requests, trips as trip_jobs, weekly, zones as zone_jobs
 from meterline.sources.tables import TRIP_FILE_SCHEMA, TRIPS_SCHEMA
 
+# Made-up zone and trip rows for the test.
 ZONES = [
     (1, "Alpha", "North", "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)))"),
     (2, "Beta", "North", None),

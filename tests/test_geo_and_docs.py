@@ -117,6 +117,7 @@ def test_row_id_laws(spark):
 
 
 def test_nested_documents_normalise(spark):
+    # Made-up launch documents for the test.
     docs = [
         {"id": "L1", "flight_number": 1, "payloads": ["P1", "P2"], "links": {"webCast": "u1"},
          "date_utc": "2020-01-01T00:00:00Z", "cores": [{"core": "C1", "flights": [1, 2]}]},
