@@ -43,11 +43,11 @@ class PartitionedTable:
         """Cast rows to the table's types and order (inserts are by position)."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def replace_partitions(self, rows: DataFrame, requested: list[str] | None = None) -> None:
-        """Replace every partition present in ``rows``; clear requested ones that got no rows.
+    def replace_partitions(self, rows: DataFrame, clear: list[str] | None = None) -> None:
+        """Replace every partition present in ``rows``; empty the partitions listed in ``clear``.
 
-        ``requested`` lists the partition values this load is responsible for. Values in it
-        that do not occur in ``rows`` are overwritten with nothing.
+        ``clear`` names partitions whose new input holds no rows (an empty reload), which a
+        dynamic overwrite alone would leave untouched.
         """
         data = self.conform(rows)
         # insertInto takes the overwrite mode from the session, not from writer options.
@@ -58,11 +58,8 @@ class PartitionedTable:
             data.write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, before)
-        if requested:
-            present = {r[0] for r in data.select(self.partition_col).distinct()
-                       .where(F.col(self.partition_col).isin(list(requested))).collect()}
-            for value in sorted(set(requested) - present):
-                self.clear_partition(value)
+        for value in sorted(set(clear or [])):
+            self.clear_partition(value)
 
     def clear_partition(self, value: str) -> None:
         if not _SAFE_VALUE.match(value):

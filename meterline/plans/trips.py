@@ -34,14 +34,19 @@ def file_to_trips(file_rows: DataFrame, month: str) -> DataFrame:
 
 
 def load_trip_months(table: PartitionedTable, files: dict[str, DataFrame]) -> None:
-    """Replace each month of ``files`` with its file's rows; an empty file clears its month."""
+    """Replace each month of ``files`` with its file's rows; an empty file clears its month.
+
+    Emptiness is checked per file with ``isEmpty`` (it stops at the first row), so the
+    months are not scanned twice.
+    """
     if not files:
         return
     frames = [table.conform(file_to_trips(rows, month)) for month, rows in sorted(files.items())]
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f)
-    table.replace_partitions(combined, requested=sorted(files))
+    empty = [month for month, rows in sorted(files.items()) if rows.isEmpty()]
+    table.replace_partitions(combined, clear=empty)
 
 
 def load_trip_month(table: PartitionedTable, file_rows: DataFrame, month: str) -> None:
@@ -89,9 +94,9 @@ ZONE_MONTH_COUNTS_SCHEMA = T.StructType([T.StructField("pickup_zone_id", T.Integ
                                          T.StructField("file_month", T.StringType())])
 
 
-def refresh_zone_month_counts(table: PartitionedTable, trips: DataFrame, months: list[str] | None = None) -> None:
-    """Replace the counts of the months present in ``trips`` (and clear requested months without rows)."""
-    table.replace_partitions(zone_month_counts(trips), requested=months)
+def refresh_zone_month_counts(table: PartitionedTable, trips: DataFrame, emptied: list[str] | None = None) -> None:
+    """Replace the counts of the months present in ``trips``; clear the ``emptied`` months."""
+    table.replace_partitions(zone_month_counts(trips), clear=emptied)
 
 
 def refresh_zones(zone_rows: DataFrame, path: str) -> None:
