@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from meterline.functions.wkt import geojson_geometry, geometry_type, ring_count, wkt_coordinates, wkt_tag
 from meterline.operators.calendar import month_keys
 from meterline.operators.joins import bounded_broadcast
-from meterline.plans.trips import month_file_rows, refresh_zones, trips_table, load_trip_month
+from meterline.operators.partitioned import PartitionedTable
+from meterline.plans.trips import (ZONE_MONTH_COUNTS_SCHEMA, load_trip_month, month_file_rows, refresh_zone_month_counts,
+                                   refresh_zones, trips_table)
 from meterline.session import workspace
 from meterline.sources.csv import read_csv, write_csv
 from meterline.sources.geojson import feature_text, read_feature_collections, write_feature_collections
@@ -34,6 +36,11 @@ def zone_trip_stats(trips: DataFrame, zones: DataFrame, borough: str | None = No
     """Pickups per (zone, borough, geometry) of one borough, or of every non-null borough."""
     counts = (trips.where(F.col("pickup_zone_id").isNotNull())
               .groupBy("pickup_zone_id").agg(F.count(F.lit(1)).alias("n")))
+    return stats_from_zone_counts(counts, zones, borough)
+
+
+def stats_from_zone_counts(counts: DataFrame, zones: DataFrame, borough: str | None = None) -> DataFrame:
+    """Zone statistics from per-zone-id pickup counts ``pickup_zone_id, n``."""
     z = zones.where(F.col("geometry").isNotNull() & F.col("borough").isNotNull())
     if borough is not None:
         z = z.where(F.col("borough") == F.lit(borough))
@@ -165,14 +172,23 @@ def monthly_refresh(spark: SparkSession, raw_trips: DataFrame, zone_rows: DataFr
     """One monthly run: load the month's trips, replace zones, recompute stats, GeoJSON and map layer.
 
     ``month_key`` is the month's ``YYYY-MM-01`` key; the month label is its ``YYYY-MM`` part.
+    Only the loaded month is recounted: its partition of the per-month zone counts is
+    replaced from its trips partition, and the statistics are summed from those counts,
+    so a run's cost follows one month of trips, not the whole history.
     Returns the zone statistics after the run.
     """
     month = month_key[:7]
     table = trips_table(spark, f"{root}/trips")
-    load_trip_month(table, month_file_rows(raw_trips, month), month)
+    file_rows = month_file_rows(raw_trips, month)
+    load_trip_month(table, file_rows, month)
+    counts_table = PartitionedTable(spark, f"{root}/zone_month_counts", ZONE_MONTH_COUNTS_SCHEMA, "file_month")
+    month_trips = table.read().where(F.col("partition_date") == F.lit(month))
+    refresh_zone_month_counts(counts_table, month_trips, emptied=[month] if file_rows.isEmpty() else None)
     refresh_zones(zone_rows, f"{root}/zones")
     zones = spark.read.parquet(f"{root}/zones")
-    stats = zone_trip_stats(table.read(), zones, borough)
+    per_zone = (counts_table.read().where(F.col("pickup_zone_id").isNotNull())
+                .groupBy("pickup_zone_id").agg(F.sum("num_trips").alias("n")))
+    stats = stats_from_zone_counts(per_zone, zones, borough)
     features = zone_features(stats)
     write_zone_geojson(features, f"{root}/zone_stats/month_key={month_key}")
     map_layer(features).write.mode("overwrite").parquet(f"{root}/map_layer")
