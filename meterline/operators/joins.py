@@ -1,4 +1,10 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Join helpers: broadcast a side only after its size has been checked.
+
+The jobs pass the zone file through :func:`bounded_broadcast` on entry; frames derived
+from it (canonical rows, borough members, fan-out counts) have at most as many rows, so
+they are broadcast by hint. Other small sides (per-load or per-sweep summaries, whose
+size grows with history) carry no hint and are left to AQE, which measures them.
+"""
 
 from __future__ import annotations
 
