@@ -148,3 +148,23 @@ def test_validation_rules(spark):
     names = {r.request_filename: r.request_name for r in
              requests.request_names(requests.validate_requests(versions, listings)).collect()}
     assert names["x.y.json"] == "x"
+
+
+def test_result_files_replace_only_answered_names(spark, trips, zones, scratch):
+    ok = '{"start_date": "2023-01-01", "end_date": "2023-01-10", "borough": "North"}'
+    empty = '{"start_date": "2024-01-01", "end_date": "2024-01-10", "borough": "North"}'
+    at = T(2023, 1, 1)
+    path = scratch + "/results"
+
+    def run(rows):
+        listings = _poll(spark, rows)
+        validated = requests.validate_requests(
+            requests.run_ledger(requests.change_feed(requests.request_file_listing(listings))), listings)
+        answers = requests.answer_valid_requests(trips, zones, validated)
+        requests.write_results(requests.results_per_name(answers, validated), path)
+        return {(r.request_name, r.source_file) for r in requests.read_results(spark, path).collect()}
+
+    assert run([("box", 1, at, "q1.a.json", True, 1.0, ok), ("box", 1, at, "q2.json", True, 1.0, ok)]) == {
+        ("q1", "q1.a.json"), ("q2", "q2.json")}
+    # A newer q1 version with no trips in range clears q1; q2 is not answered again and stays.
+    assert run([("box", 1, at, "q1.b.json", True, 2.0, empty)]) == {("q2", "q2.json")}
