@@ -33,24 +33,28 @@ def file_to_trips(file_rows: DataFrame, month: str) -> DataFrame:
     return trips_view(file_rows.withColumn("file_month", F.lit(month)))
 
 
-def load_trip_months(table: PartitionedTable, files: dict[str, DataFrame]) -> None:
+def load_trip_months(table: PartitionedTable, files: dict[str, DataFrame]) -> list[str]:
     """Replace each month of ``files`` with its file's rows; an empty file clears its month.
 
+    Returns the months that were cleared.
+
     Emptiness is checked per file with ``isEmpty`` (it stops at the first row), so the
     months are not scanned twice.
     """
     if not files:
-        return
+        return []
     frames = [table.conform(file_to_trips(rows, month)) for month, rows in sorted(files.items())]
     combined = frames[0]
     for f in frames[1:]:
         combined = combined.unionByName(f)
     empty = [month for month, rows in sorted(files.items()) if rows.isEmpty()]
     table.replace_partitions(combined, clear=empty)
+    return empty
 
 
-def load_trip_month(table: PartitionedTable, file_rows: DataFrame, month: str) -> None:
-    load_trip_months(table, {month: file_rows})
+def load_trip_month(table: PartitionedTable, file_rows: DataFrame, month: str) -> bool:
+    """Replace one month; returns whether the file was empty (and the month cleared)."""
+    return bool(load_trip_months(table, {month: file_rows}))
 
 
 def validate_trip_file(spark: SparkSession, path: str) -> DataFrame:

@@ -179,11 +179,10 @@ def monthly_refresh(spark: SparkSession, raw_trips: DataFrame, zone_rows: DataFr
     """
     month = month_key[:7]
     table = trips_table(spark, f"{root}/trips")
-    file_rows = month_file_rows(raw_trips, month)
-    load_trip_month(table, file_rows, month)
+    emptied = load_trip_month(table, month_file_rows(raw_trips, month), month)
     counts_table = PartitionedTable(spark, f"{root}/zone_month_counts", ZONE_MONTH_COUNTS_SCHEMA, "file_month")
     month_trips = table.read().where(F.col("partition_date") == F.lit(month))
-    refresh_zone_month_counts(counts_table, month_trips, emptied=[month] if file_rows.isEmpty() else None)
+    refresh_zone_month_counts(counts_table, month_trips, emptied=[month] if emptied else None)
     refresh_zones(zone_rows, f"{root}/zones")
     zones = spark.read.parquet(f"{root}/zones")
     per_zone = (counts_table.read().where(F.col("pickup_zone_id").isNotNull())
