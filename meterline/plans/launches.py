@@ -5,7 +5,7 @@ version of each launch across loads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.nested import child_rows, flatten, row_id
@@ -76,6 +76,25 @@ def latest_versions(launches: DataFrame) -> DataFrame:
                                                                for c in LATEST_COLUMNS])
 
 
+def version_changes(launches: DataFrame) -> DataFrame:
+    """Per launch id, each version whose ``success`` or ``details`` differs from the previous one.
+
+    Versions are the distinct (id, load) rows ordered by fetched time, then load id; the
+    first version of an id is not a change. Nulls compare as values. An id recurs in a
+    handful of loads, so the per-id window sorts a few rows.
+    """
+    versions = launches.select("id", "load_id", "fetched_at", "success", "details").dropDuplicates(["id", "load_id"])
+    w = Window.partitionBy("id").orderBy("fetched_at", "load_id")
+    prev = (versions.withColumn("previous_load_id", F.lag("load_id").over(w))
+            .withColumn("previous_success", F.lag("success").over(w))
+            .withColumn("_prev_details", F.lag("details").over(w)))
+    success_changed = ~F.col("success").eqNullSafe(F.col("previous_success"))
+    details_changed = ~F.col("details").eqNullSafe(F.col("_prev_details"))
+    return (prev.where(F.col("previous_load_id").isNotNull() & (success_changed | details_changed))
+            .select("id", "load_id", "fetched_at", "previous_load_id", "success", "previous_success",
+                    details_changed.alias("details_changed")))
+
+
 def upsert_current(current: DataFrame, arriving: DataFrame) -> DataFrame:
     """Merge arriving versions into the current table: an id's newer version replaces the older one."""
     both = current.select(*LATEST_COLUMNS).unionByName(arriving.select(*LATEST_COLUMNS))
@@ -102,6 +121,10 @@ def run_nested_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_row_ids(read_table(spark, data_dir, "launch_docs"))
 
 
+def run_launch_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return version_changes(read_table(spark, data_dir, "launch_docs"))
+
+
 def run_launch_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each load in turn to the stored current table (upsert by id), then read it."""
     docs = read_table(spark, data_dir, "launch_docs")
@@ -144,3 +167,15 @@ select id, load_id, fetched_at, flight_number, success, details from (
   select *, row_number() over (partition by id order by fetched_at desc, load_id desc) as k
   from (select distinct * from launch_docs)) where k = 1
 """
+
+LAUNCH_VERSION_CHANGES_SQL = """
+with v as (select distinct on (id, load_id) id, load_id, fetched_at, success, details from launch_docs),
+p as (select *, lag(load_id) over w as previous_load_id, lag(success) over w as previous_success,
+             lag(details) over w as prev_details
+      from v window w as (partition by id order by fetched_at, load_id))
+select id, load_id, fetched_at, previous_load_id, success, previous_success,
+       details is distinct from prev_details as details_changed
+from p
+where previous_load_id is not null
+  and (success is distinct from previous_success or details is distinct from prev_details)
+"""
