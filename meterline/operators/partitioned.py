@@ -34,8 +34,9 @@ class PartitionedTable:
 
     def create_if_absent(self) -> None:
         data_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({data_cols}) USING parquet "
-                       f"PARTITIONED BY (`{self.partition_col}`) LOCATION '{self.location}'")
+                       f"PARTITIONED BY (`{self.partition_col}`) LOCATION '{location}'")
         if path_exists(self.spark, self.location):
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
