@@ -126,12 +126,12 @@ def heavy_hitter_zones(raw_trips: DataFrame, min_share: float = 0.01) -> DataFra
     """Pickup zone ids holding at least ``min_share`` of trips with a known zone.
 
     Zone ids are few, so per-id counts with map-side combining are already small; the
-    counts are exact, which meets any approximation bound on them.
+    counts are exact, which meets any approximation bound on them. The total is summed
+    over those per-id rows, not over the trips.
     """
     t = raw_trips.where(F.col("PULocationID").isNotNull())
     counts = t.groupBy(F.col("PULocationID").alias("pickup_zone_id")).agg(F.count(F.lit(1)).alias("num_trips"))
-    total = t.agg(F.count(F.lit(1)).alias("n"), F.lit(0).alias("_k"))
-    j = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
+    j = counts.withColumn("n", F.sum("num_trips").over(Window.partitionBy()))
     return (j.withColumn("share", F.col("num_trips") / F.col("n"))
             .where(F.col("share") >= F.lit(min_share))
             .select("pickup_zone_id", "num_trips", "share"))

@@ -94,9 +94,14 @@ def read_zone_geojson(spark: SparkSession, path: str) -> DataFrame:
 
 
 def map_layer(features: DataFrame) -> DataFrame:
-    """Each feature's position on a linear colour scale: (n - min) / (max - min), 0 when all equal."""
-    bounds = features.agg(F.min("num_trips").alias("lo"), F.max("num_trips").alias("hi")).withColumn("_k", F.lit(0))
-    j = features.withColumn("_k", F.lit(0)).join(F.broadcast(bounds), "_k")
+    """Each feature's position on a linear colour scale: (n - min) / (max - min), 0 when all equal.
+
+    Features are bounded by the zone file, so the minimum and maximum are taken over one
+    window of all of them.
+    """
+    everything = Window.partitionBy()
+    j = (features.withColumn("lo", F.min("num_trips").over(everything))
+         .withColumn("hi", F.max("num_trips").over(everything)))
     pos = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(
         (F.col("num_trips") - F.col("lo")).cast("double") / (F.col("hi") - F.col("lo")).cast("double"))
     return j.select("feature_id", "zone", "geometry", "num_trips", pos.alias("color_position"))

@@ -38,3 +38,13 @@ def test_weekly_totals_prunes_columns(spark):
     assert "ReadSchema: struct<VendorID:int,tpep_pickup_datetime:timestamp_ntz,passenger_count:double," \
            "trip_distance:double,total_amount:double>" in p
     assert "LessThan(tpep_pickup_datetime,2023-03-26T00:00)" in p.replace(" ", "")
+
+
+def test_no_job_pairs_rows_or_runs_python(spark):
+    from tests.test_queries_match_sql import CASES
+    d = data_dir("sf0.001")
+    for job, _ in CASES:
+        p = plan(job(spark, d))
+        for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                    "MapInPandas"]:
+            assert bad not in p, (job.__name__, bad)
