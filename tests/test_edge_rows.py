@@ -168,3 +168,18 @@ def test_result_files_replace_only_answered_names(spark, trips, zones, scratch):
         ("q1", "q1.a.json"), ("q2", "q2.json")}
     # A newer q1 version with no trips in range clears q1; q2 is not answered again and stays.
     assert run([("box", 1, at, "q1.b.json", True, 2.0, empty)]) == {("q2", "q2.json")}
+
+
+def test_load_order_and_repeats_do_not_matter(spark, scratch):
+    from meterline.sources.tables import trip_records
+    from tests.conftest import data_dir
+    raw = trip_records(spark, data_dir("sf0.001"))
+    months = sorted(r[0] for r in raw.select("file_month").distinct().collect())
+    results = []
+    for k, order in enumerate([months, list(reversed(months)) + months[:1]]):
+        table = trip_jobs.trips_table(spark, f"{scratch}/order-{k}")
+        for m in order:
+            trip_jobs.load_trip_month(table, trip_jobs.month_file_rows(raw, m), m)
+        results.append(sorted(table.read().collect(), key=lambda r: tuple(str(x) for x in r)))
+    assert results[0] == results[1]
+    assert len(results[0]) == raw.count()
