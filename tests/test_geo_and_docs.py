@@ -155,3 +155,15 @@ def test_versioned_summary_keeps_previous_version(spark, scratch):
     s.write(spark.createDataFrame([("2023-01-01", 1, 1.0, 1.0, 1)], WEEKLY_SCHEMA))
     s.write(spark.createDataFrame([("2023-01-01", 2, 2.0, 2.0, 2)], WEEKLY_SCHEMA))
     assert [tuple(r) for r in s.read().collect()] == [("2023-01-01", 2, 2.0, 2.0, 2)]
+
+
+def test_upserting_loads_in_steps_equals_one_step(spark):
+    docs = launches.read_table(spark, data_dir("odd"), "launch_docs")
+    loads = sorted(r[0] for r in docs.select("load_id").distinct().collect())
+    early = docs.where(F.col("load_id").isin(loads[: len(loads) // 2]))
+    late = docs.where(~F.col("load_id").isin(loads[: len(loads) // 2]))
+    empty = spark.createDataFrame([], docs.select(*launches.LATEST_COLUMNS).schema)
+    stepwise = launches.upsert_current(launches.upsert_current(empty, late), early)
+    once = launches.latest_versions(docs)
+    key = lambda r: r.id
+    assert sorted(stepwise.collect(), key=key) == sorted(once.collect(), key=key)
