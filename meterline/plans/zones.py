@@ -130,8 +130,11 @@ def _inputs(spark, data_dir):
 
 def run_zone_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zones = _inputs(spark, data_dir)
-    stats = zone_trip_stats(trips, zones, STATS_BOROUGH)
-    write_zone_geojson(zone_features(stats), workspace(spark, "zone-stats") + "/zone_stats.geojson")
+    root = workspace(spark, "zone-stats")
+    # Stored once: the GeoJSON export and the returned rows both read it.
+    zone_trip_stats(trips, zones, STATS_BOROUGH).write.parquet(root + "/stats")
+    stats = spark.read.parquet(root + "/stats")
+    write_zone_geojson(zone_features(stats), root + "/zone_stats.geojson")
     return stats
 
 
