@@ -68,6 +68,24 @@ def time_anomalies(raw: DataFrame) -> DataFrame:
                  _count_if(missing).alias("missing_time")))
 
 
+def speed_outliers(raw: DataFrame, max_mph: float = 100.0) -> DataFrame:
+    """Per file: trips with both times, a positive duration and a non-null distance, and how
+    many of them imply a speed above ``max_mph`` miles per hour (with the fastest speed)."""
+    p, d = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    # Wall-clock difference; no time zone is involved, so no daylight-saving shift.
+    seconds = F.expr("timestampdiff(MICROSECOND, tpep_pickup_datetime, tpep_dropoff_datetime)") / 1e6
+    checked = raw.where(p.isNotNull() & d.isNotNull() & F.col("trip_distance").isNotNull() & (d > p))
+    mph = F.col("trip_distance") / (seconds / 3600.0)
+    return (checked.groupBy(MONTH_COLUMN)
+            .agg(F.count(F.lit(1)).alias("trips_checked"),
+                 _count_if(mph > F.lit(max_mph)).alias("speed_outliers"),
+                 F.max(mph).alias("max_mph")))
+
+
+def run_trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_outliers(trip_records(spark, data_dir))
+
+
 def run_late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_row_audit(trip_records(spark, data_dir))
 
@@ -113,3 +131,14 @@ select file_month,
   count(*) filter (where tpep_dropoff_datetime is null or tpep_pickup_datetime is null)::bigint as missing_time
 from trip_records group by 1
 """
+
+TRIP_SPEED_OUTLIERS_SQL = """
+with c as (select file_month, trip_distance /
+                  (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) * 3600e6 as mph
+           from trip_records
+           where tpep_pickup_datetime is not null and tpep_dropoff_datetime is not null
+             and trip_distance is not null and tpep_dropoff_datetime > tpep_pickup_datetime)
+select file_month, count(*)::bigint as trips_checked, count(*) filter (where mph > 100)::bigint as speed_outliers,
+       max(mph) as max_mph
+from c group by 1
+"""
