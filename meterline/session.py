@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "meterline", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC wall clock, AQE and skew handling on."""
+    """A session with the settings the jobs assume: UTC wall clock, AQE and skew handling on.
+
+    On a large cluster leave ``shuffle_partitions`` high (a few per core) and let AQE
+    coalesce small shuffle outputs and split skewed ones; scans keep Spark's default
+    128 MB file splits, so tasks stay small whatever the table size.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
