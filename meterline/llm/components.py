@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.session import workspace
@@ -40,3 +42,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before, current = state, _stars(_stars(current, True), False)
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .unionAll(current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def linked_within_lists(entries: DataFrame, near: Callable[[Column, Column], Column],
+                        similar: Callable[[DataFrame], DataFrame], known: DataFrame | None = None) -> DataFrame:
+    """Links that join up all similar nodes which meet in a list, without comparing all pairs of a list.
+
+    ``entries`` has ``list``, ``node`` and ``info``. ``near`` is a cheap necessary condition on two infos and
+    ``similar`` keeps the pairs (``a``, ``b``) that really are. Every node is compared with its list's least
+    node first. The resulting components, with those of ``known`` links, leave the largest one of each list
+    as it is: only nodes outside it are compared with the list's nodes of other components.
+    """
+    spark, path = entries.sparkSession, workspace(entries.sparkSession, "lists")
+    leader = entries.groupBy("list").agg(F.min(F.struct("node", "info")).alias("leader"))
+    stars = entries.join(leader, "list").where("node > leader.node").where(near(F.col("info"), F.col("leader.info")))
+    links = similar(stars.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
+    links = links if known is None else links.unionAll(known)
+    entries.join(connected_components(links), "node", "left") \
+        .withColumn("component", F.coalesce("component", "node")).write.parquet(path)
+    grouped = spark.read.parquet(path)
+    main = grouped.groupBy("list", "component").count() \
+        .groupBy("list").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    outside = grouped.join(main, "list").where("component != main") \
+        .select("list", *[F.col(c).alias(f"other_{c}") for c in ("node", "info", "component")])
+    rest = grouped.join(outside, "list").where("component != other_component") \
+        .where(near(F.col("info"), F.col("other_info"))) \
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+    return links.unionAll(similar(rest))
