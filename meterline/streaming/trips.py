@@ -22,30 +22,39 @@ from meterline.plans.weekly import WEEKLY_SCHEMA, weekly_summary
 from meterline.sources.tables import TRIP_FILE_SCHEMA, TRIP_RECORDS_SCHEMA, trips_view
 from meterline.streaming.common import latest_per_key, read_batches, run_to_end, write_batch
 
-MONTH_IN_NAME = r"([0-9]{4}-[0-9]{2})"
+# A landed file, or the folder that holds its parts, is named ``<feed>_<YYYY-MM>.parquet``.
+MONTH_IN_NAME = r"([0-9]{4}-[0-9]{2})\.parquet(?:/[^/]*)?$"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 ZONE_HOUR_SCHEMA = "pickup_zone_id int, hour_start timestamp_ntz, num_trips long"
 
 
-def trip_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Monthly trip files as they land, read against the declared schema; the month comes from the file name."""
-    s = (spark.readStream.schema(TRIP_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-         .option("recursiveFileLookup", "true").parquet(landing))
-    return s.withColumn("file_month", F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_NAME, 1))
-
-
 def trip_record_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Trip rows (with their file month) as files land."""
     return (spark.readStream.schema(TRIP_RECORDS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true").parquet(landing))
 
 
-def load_trip_files(stream: DataFrame, table_location: str, checkpoint: str) -> None:
-    """Replace each arriving month's partition of the trips table with its file's rows."""
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table = trips_table(batch.sparkSession, table_location)
-        table.replace_partitions(trips_view(batch))
+def load_trip_files(spark: SparkSession, landing: str, table_location: str, checkpoint: str,
+                    files_per_batch: int = 100) -> None:
+    """Replace the months whose files have arrived since the last run.
 
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    The stream only tells which months changed. Each of them is then loaded from all of its landed
+    files, so a month may come in several files and batches, and one whose files are empty is cleared.
+    """
+    arrivals = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", files_per_batch).load(landing)
+                .select(F.regexp_extract("path", MONTH_IN_NAME, 1).alias("month")))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        months = sorted(r["month"] for r in batch.where("month != ''").distinct().collect())
+        landed = (session.read.schema(TRIP_FILE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+                  .withColumn("file_month", F.regexp_extract(F.col("_metadata.file_path"), MONTH_IN_NAME, 1))
+                  .where(F.col("file_month").isin(months)))
+        filled = {r["file_month"] for r in landed.select("file_month").distinct().collect()}
+        trips_table(session, table_location).replace_partitions(trips_view(landed), clear=[m for m in months if m not in filled])
+
+    q = (arrivals.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
 
