@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import bounded_broadcast
 from meterline.operators.zones import borough_zone_ids, canonical_zones
 from meterline.sources.tables import trip_records, trips_view, zone_lookup, zones_view
 
@@ -33,7 +32,7 @@ def trip_zone_enrich(trips: DataFrame, zone_rows: DataFrame) -> DataFrame:
 
 def borough_semi_join(trips: DataFrame, zones: DataFrame, borough: str) -> DataFrame:
     """Trips whose pickup zone id has a zone row in ``borough``; each trip at most once."""
-    ids = F.broadcast(borough_zone_ids(zones, borough))
+    ids = borough_zone_ids(zones, borough)
     kept = trips.join(ids, trips["pickup_zone_id"] == ids["zone_id"], "left_semi")
     return kept.select("vendor_id", "pickup_datetime", "pickup_zone_id", "trip_distance", "total_amount",
                        "partition_date")
@@ -46,7 +45,7 @@ def pickups_per_zone(trips: DataFrame) -> DataFrame:
 
 def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup zone ids (null included) that match no zone row, with their trip counts."""
-    known = F.broadcast(zones.select("zone_id").distinct())
+    known = zones.select("zone_id").distinct()
     counts = pickups_per_zone(trips)
     return counts.join(known, counts["pickup_zone_id"] == known["zone_id"], "left_anti")
 
@@ -68,7 +67,7 @@ def od_borough_matrix(trips: DataFrame, zone_rows: DataFrame) -> DataFrame:
     """Trips and money between pickup and dropoff boroughs (canonical zone row per id)."""
     pairs = (trips.groupBy("pickup_zone_id", "dropoff_zone_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
-    canon = F.broadcast(canonical_zones(zone_rows).select("zone_id", "borough"))
+    canon = canonical_zones(zone_rows).select("zone_id", "borough")
     pu = canon.select(F.col("zone_id").alias("_pu"), F.col("borough").alias("pickup_borough"))
     do = canon.select(F.col("zone_id").alias("_do"), F.col("borough").alias("dropoff_borough"))
     j = (pairs.join(pu, pairs["pickup_zone_id"] == pu["_pu"], "left")
@@ -81,7 +80,7 @@ def od_borough_matrix(trips: DataFrame, zone_rows: DataFrame) -> DataFrame:
 def top_zones_by_borough(trips: DataFrame, zone_rows: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` zones with most pickups in each borough; ties go to the smaller zone id."""
     counts = pickups_per_zone(trips.where(F.col("pickup_zone_id").isNotNull()))
-    canon = F.broadcast(canonical_zones(zone_rows).where(F.col("borough").isNotNull()))
+    canon = canonical_zones(zone_rows).where(F.col("borough").isNotNull())
     j = counts.join(canon, counts["pickup_zone_id"] == canon["zone_id"], "inner")
     w = Window.partitionBy("borough").orderBy(F.col("num_trips").desc(), F.col("zone_id").asc())
     return (j.withColumn("rank", F.row_number().over(w))
@@ -104,7 +103,7 @@ def distance_quantiles(trips: DataFrame, zone_rows: DataFrame, accuracy: int = 1
     ``percentile_approx`` keeps a mergeable sketch per group, so the aggregation is partial
     on the map side; rank error is at most 1/accuracy of the group size.
     """
-    canon = F.broadcast(canonical_zones(zone_rows).select("zone_id", F.col("borough").alias("pickup_borough")))
+    canon = canonical_zones(zone_rows).select("zone_id", F.col("borough").alias("pickup_borough"))
     t = trips.where(F.col("trip_distance").isNotNull())
     j = t.join(canon, t["pickup_zone_id"] == canon["zone_id"], "left")
     q = F.percentile_approx("trip_distance", [0.5, 0.9, 0.99], accuracy)
@@ -139,7 +138,7 @@ def heavy_hitter_zones(raw_trips: DataFrame, min_share: float = 0.01) -> DataFra
 
 def _inputs(spark, data_dir):
     raw = trip_records(spark, data_dir)
-    zl = bounded_broadcast(zone_lookup(spark, data_dir))
+    zl = zone_lookup(spark, data_dir)
     return raw, trips_view(raw), zl
 
 

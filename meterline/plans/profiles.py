@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.timeparts import day_name, day_of_week_num, hour_of_day
-from meterline.operators.joins import bounded_broadcast
 from meterline.operators.zones import borough_zone_ids, zone_fanout
 from meterline.sources.tables import trip_records, trips_view, zone_lookup, zones_view
 
@@ -35,13 +34,13 @@ def hourly_weekday_profile(trips: DataFrame, zones: DataFrame, borough: str,
     """Trips by pickup hour and Sunday-0 weekday for one borough over [start, end) midnights."""
     pickup = F.col("pickup_datetime")
     in_range = trips.where((pickup >= F.lit(_ts(start))) & (pickup < F.lit(_ts(end))))
-    members = F.broadcast(borough_zone_ids(zones, borough))
+    members = borough_zone_ids(zones, borough)
     per_zone = (in_range.join(members, in_range["pickup_zone_id"] == members["zone_id"], "left_semi")
                 .groupBy("pickup_zone_id",
                          hour_of_day(pickup).alias("hour_of_day"),
                          day_of_week_num(pickup).alias("day_of_week_num"))
                 .agg(F.count(F.lit(1)).alias("n")))
-    fan = F.broadcast(zone_fanout(zones))
+    fan = zone_fanout(zones)
     joined = per_zone.join(fan, per_zone["pickup_zone_id"] == fan["zone_id"], "inner")
     return (joined.groupBy("hour_of_day", "day_of_week_num")
             .agg(F.sum(F.col("n") * F.col("zone_rows")).cast("long").alias("num_trips"))
@@ -80,7 +79,7 @@ def fare_per_mile_by_hour(raw_trips: DataFrame) -> DataFrame:
 
 def run_hourly_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = trips_view(trip_records(spark, data_dir))
-    zones = zones_view(bounded_broadcast(zone_lookup(spark, data_dir)))
+    zones = zones_view(zone_lookup(spark, data_dir))
     return hourly_weekday_profile(trips, zones, PROFILE_BOROUGH, PROFILE_START, PROFILE_END)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from meterline.functions.wkt import geojson_geometry, geometry_type, ring_count, wkt_coordinates, wkt_tag
 from meterline.operators.calendar import month_keys
-from meterline.operators.joins import bounded_broadcast
 from meterline.operators.partitioned import PartitionedTable
 from meterline.plans.trips import (ZONE_MONTH_COUNTS_SCHEMA, load_trip_month, month_file_rows, refresh_zone_month_counts,
                                    refresh_zones, trips_table)
@@ -59,7 +58,7 @@ def zone_trip_stats_by_month(trips: DataFrame, zones: DataFrame, borough: str) -
               .groupBy(F.col("partition_date").alias("file_month"), "pickup_zone_id")
               .agg(F.count(F.lit(1)).alias("n")))
     z = zones.where(F.col("geometry").isNotNull() & (F.col("borough") == F.lit(borough)))
-    j = counts.join(F.broadcast(z), counts["pickup_zone_id"] == z["zone_id"], "inner")
+    j = counts.join(z, counts["pickup_zone_id"] == z["zone_id"], "inner")
     return (j.groupBy("file_month", "zone", "borough", "geometry")
             .agg(F.sum("n").cast("long").alias("num_trips")))
 
@@ -82,11 +81,11 @@ def zone_features(stats: DataFrame) -> DataFrame:
             .drop("_coords", "_gtype"))
 
 
-def write_zone_geojson(features: DataFrame, path: str) -> None:
+def write_zone_geojson(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One FeatureCollection: id, geometry, and properties zone, borough, num_trips."""
     props = F.struct("zone", "borough", "num_trips")
     text = feature_text(F.col("feature_id"), F.col("geometry_json"), props, F.col("geometry_error"))
-    write_feature_collections(features.select("feature_id", text.alias("feature")), path, single=True)
+    write_feature_collections(features.select("feature_id", text.alias("feature")), path, single=True, mode=mode)
 
 
 def read_zone_geojson(spark: SparkSession, path: str) -> DataFrame:
@@ -125,7 +124,7 @@ def zone_csv_roundtrip(spark: SparkSession, zone_rows: DataFrame, path: str) ->
 
 
 def _inputs(spark, data_dir):
-    return trips_view(trip_records(spark, data_dir)), zones_view(bounded_broadcast(zone_lookup(spark, data_dir)))
+    return trips_view(trip_records(spark, data_dir)), zones_view(zone_lookup(spark, data_dir))
 
 
 def run_zone_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +196,7 @@ def monthly_refresh(spark: SparkSession, raw_trips: DataFrame, zone_rows: DataFr
                 .groupBy("pickup_zone_id").agg(F.sum("num_trips").alias("n")))
     stats = stats_from_zone_counts(per_zone, zones, borough)
     features = zone_features(stats)
-    write_zone_geojson(features, f"{root}/zone_stats/month_key={month_key}")
+    write_zone_geojson(features, f"{root}/zone_stats/month_key={month_key}", mode="overwrite")
     map_layer(features).write.mode("overwrite").parquet(f"{root}/map_layer")
     return stats
 

@@ -32,7 +32,7 @@ def poll_folder(spark: SparkSession, folder: str, inbox: str, poll_no: int,
     return files.select(
         F.lit(inbox).alias("inbox"), F.lit(poll_no).cast("long").alias("poll_no"),
         F.lit(at).cast("timestamp_ntz").alias("polled_at"),
-        F.url_decode(F.element_at(F.split("path", "/"), -1)).alias("file_name"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.lit(True).alias("is_file"),
         (F.unix_micros(F.col("modificationTime")) / F.lit(1e6)).alias("mtime"),
         F.decode(F.col("content"), "UTF-8").alias("body"))

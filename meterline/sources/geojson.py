@@ -28,7 +28,8 @@ def feature_text(feature_id: Column, geometry_json: Column, properties: Column,
     return F.concat(*parts, F.lit("}"))
 
 
-def write_feature_collections(features: DataFrame, path: str, single: bool = True) -> None:
+def write_feature_collections(features: DataFrame, path: str, single: bool = True,
+                              mode: str = "errorifexists") -> None:
     """Write ``feature_id, feature`` rows as FeatureCollections, features in id order."""
     src = features.coalesce(1) if single else features
     grouped = (src.withColumn("_part", F.spark_partition_id())
@@ -36,7 +37,7 @@ def write_feature_collections(features: DataFrame, path: str, single: bool = Tru
                .agg(F.array_sort(F.collect_list(F.struct("feature_id", "feature"))).alias("fs")))
     text = F.concat(F.lit('{"type":"FeatureCollection","features":['),
                     F.array_join(F.transform("fs", lambda s: s["feature"]), ","), F.lit("]}"))
-    grouped.select(text.alias("value")).write.mode("errorifexists").text(path)
+    grouped.select(text.alias("value")).write.mode(mode).text(path)
 
 
 def read_feature_collections(spark: SparkSession, path: str, properties: T.StructType) -> DataFrame:
