@@ -38,22 +38,19 @@ def as_string(v: Column) -> Column:
 
 
 def kind_from_schema(k: Column) -> Column:
-    """Coarse kind from a ``schema_of_variant`` string (null input means JSON null or absent)."""
+    """Coarse kind from a ``schema_of_variant`` string (null input means JSON null or absent).
+
+    ``70.0`` reads as a decimal without places, as do integers beyond 64 bits; both are numbers, not integers.
+    """
     return (F.when(k.isNull() | (k == "VOID"), F.lit("null"))
             .when(k.startswith("OBJECT"), F.lit("object"))
             .when(k.startswith("ARRAY"), F.lit("array"))
             .when(k == "STRING", F.lit("string"))
             .when(k == "BOOLEAN", F.lit("boolean"))
-            .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (k.startswith("DECIMAL") & k.endswith(",0)")),
-                  F.lit("integer"))
+            .when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
             .otherwise(F.lit("number")))
 
 
-def json_kind(v: Column) -> Column:
-    """Coarse kind: object, array, string, integer, number (fraction or exponent), boolean, null."""
-    return kind_from_schema(kind_of(v))
-
-
 def is_calendar_date(s: Column) -> Column:
     """``YYYY-MM-DD`` naming a real calendar day."""
     return F.coalesce(s.rlike(ISO_DATE_PATTERN) & F.try_to_date(s, "yyyy-MM-dd").isNotNull(), F.lit(False))

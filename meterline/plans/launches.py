@@ -37,36 +37,28 @@ def core_children(launches: DataFrame) -> DataFrame:
 
 
 def scalar_children(launches: DataFrame, fields=("payloads", "crew")) -> DataFrame:
-    frames = []
-    for name in fields:
-        rows = child_rows(launches, F.col(name), [F.col("id").alias("launch_id"), "load_id"])
-        frames.append(rows.select(F.lit(f"{ROOT_TABLE}__{name}").alias("table_name"), "launch_id", "load_id",
-                                  "list_idx", F.col("element").cast("string").alias("value")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def launch_row_ids(launches: DataFrame) -> DataFrame:
+    """Elements of several scalar arrays with their positions, in one pass over the launches."""
+    arrays = F.array(*[F.struct(F.lit(f"{ROOT_TABLE}__{name}").alias("table_name"),
+                                F.col(name).cast("array<string>").alias("elements")) for name in fields])
+    rows = launches.select(F.col("id").alias("launch_id"), "load_id", F.explode(arrays).alias("child")) \
+        .select("child.table_name", "launch_id", "load_id", F.posexplode("child.elements").alias("list_idx", "value"))
+    return rows.withColumn("list_idx", F.col("list_idx").cast("long"))
+
+
+def launch_row_ids(launches: DataFrame, fields=("payloads", "crew", "cores")) -> DataFrame:
     """Root and child rows with ``row_id`` fixed by (table, launch id, load id, position),
     the parent's id for children, and the root's id."""
-    root_id = row_id(F.lit(ROOT_TABLE), F.col("id"), F.col("load_id"), F.lit(None))
-    roots = launches.select(F.lit(ROOT_TABLE).alias("table_name"), F.col("id").alias("launch_id"), "load_id",
-                            F.lit(None).cast("long").alias("list_idx"), root_id.alias("row_id"),
-                            F.lit(None).cast("string").alias("parent_id"), root_id.alias("root_id"))
-    frames = [roots]
-    for name in ["payloads", "crew", "cores"]:
-        table = f"{ROOT_TABLE}__{name}"
-        rows = child_rows(launches, F.col(name), [F.col("id").alias("launch_id"), "load_id", root_id.alias("_root")])
-        frames.append(rows.select(F.lit(table).alias("table_name"), "launch_id", "load_id", "list_idx",
-                                  row_id(F.lit(table), F.col("launch_id"), F.col("load_id"), F.col("list_idx"))
-                                  .alias("row_id"),
-                                  F.col("_root").alias("parent_id"), F.col("_root").alias("root_id")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    def places(name: str):
+        table = F.lit(f"{ROOT_TABLE}__{name}").alias("table_name")
+        return F.coalesce(F.transform(name, lambda _, i: F.struct(table, i.cast("long").alias("list_idx"))), F.array())
+
+    root = F.array(F.struct(F.lit(ROOT_TABLE).alias("table_name"), F.lit(None).cast("long").alias("list_idx")))
+    rows = launches.select(F.col("id").alias("launch_id"), "load_id",
+                           F.explode(F.concat(root, *map(places, fields))).alias("row")).select("launch_id", "load_id", "row.*")
+    root_id = row_id(F.lit(ROOT_TABLE), F.col("launch_id"), F.col("load_id"), F.lit(None))
+    return rows.select("table_name", "launch_id", "load_id", "list_idx",
+                       row_id(F.col("table_name"), F.col("launch_id"), F.col("load_id"), F.col("list_idx")).alias("row_id"),
+                       F.when(F.col("list_idx").isNotNull(), root_id).alias("parent_id"), root_id.alias("root_id"))
 
 
 def latest_versions(launches: DataFrame) -> DataFrame:

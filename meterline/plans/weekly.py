@@ -72,8 +72,8 @@ def zone_week_rolling(spark: SparkSession, trips: DataFrame, start: str = REPORT
                       window_weeks: int = 4) -> DataFrame:
     """Weekly pickups per zone with a trailing average over this week and the previous ones.
 
-    Every zone with a pickup in the calendar gets every week; the grid is generated per
-    zone with ``sequence``, so no join of zones against weeks is needed.
+    Every zone with a pickup in the calendar gets every week; the weeks are generated per
+    zone with ``sequence`` and looked up in the zone's own counts, so the trips are read once.
     """
     keys = week_keys(start, end)
     first, last = dt.date.fromisoformat(keys[0]), dt.date.fromisoformat(keys[-1])
@@ -83,9 +83,10 @@ def zone_week_rolling(spark: SparkSession, trips: DataFrame, start: str = REPORT
               .groupBy("pickup_zone_id", week_start(p).alias("period"))
               .agg(F.count(F.lit(1)).alias("num_trips")))
     weeks = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
-    grid = counts.select("pickup_zone_id").distinct().select("pickup_zone_id", F.explode(weeks).alias("period"))
-    full = grid.join(counts, ["pickup_zone_id", "period"], "left").withColumn(
-        "num_trips", F.coalesce(F.col("num_trips"), F.lit(0)).cast("long"))
+    by_week = F.map_from_entries(F.collect_list(F.struct(F.col("period").cast("date"), "num_trips")))
+    full = counts.groupBy("pickup_zone_id").agg(by_week.alias("by_week")) \
+        .select("pickup_zone_id", "by_week", F.explode(weeks).alias("period")) \
+        .select("pickup_zone_id", "period", F.coalesce(F.try_element_at("by_week", "period"), F.lit(0)).alias("num_trips"))
     w = Window.partitionBy("pickup_zone_id").orderBy("period").rowsBetween(-(window_weeks - 1), 0)
     return full.select("pickup_zone_id", F.date_format("period", "yyyy-MM-dd").alias("period"), "num_trips",
                        F.avg("num_trips").over(w).alias("rolling_avg_4w"))

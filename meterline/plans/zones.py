@@ -149,8 +149,10 @@ def run_zone_stats_all_boroughs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_zone_stats_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zones = _inputs(spark, data_dir)
-    features = zone_features(zone_trip_stats(trips, zones, STATS_BOROUGH))
-    write_zone_geojson(features, workspace(spark, "zone-stats") + "/zone_stats.geojson")
+    root = workspace(spark, "zone-stats")
+    zone_trip_stats(trips, zones, STATS_BOROUGH).write.parquet(root + "/stats")
+    features = zone_features(spark.read.parquet(root + "/stats"))
+    write_zone_geojson(features, root + "/zone_stats.geojson")
     return features.select("feature_id", "zone", "borough", "num_trips", "geometry_json")
 
 

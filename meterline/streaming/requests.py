@@ -3,7 +3,8 @@
 Listings arrive in poll order. Each micro-batch runs the change feed over its polls,
 seeded with the stored cursor (each inbox's last listing), drops versions already in
 the ledger, validates the rest, answers the valid ones in one pass over the trips, and
-writes answers, rejects and ledger entries under its batch id. The new cursor is
+writes answers, rejects and ledger entries under its batch id, and the newest answers
+of each request name in place of its earlier ones. The new cursor is
 written last. A batch replayed after a crash reads the state as of the batches before
 it and rewrites its own outputs, so no version is answered twice or skipped.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.plans.requests import (answer_valid_requests, borough_day_hour_counts, change_feed, cursor_state,
-                                      request_file_listing, run_ledger, validate_requests)
+                                      request_file_listing, results_per_name, run_ledger,
+                                      validate_requests, write_results)
 from meterline.streaming.common import read_batches, run_to_end, write_batch
 
 LISTING_SCHEMA = ("inbox string, poll_no bigint, polled_at timestamp_ntz, file_name string, is_file boolean, "
@@ -29,7 +31,7 @@ def listing_stream(spark: SparkSession, landing: str, files_per_batch: int = 4)
 
 
 def answer_stream(stream: DataFrame, trips: DataFrame, zones: DataFrame, root: str, checkpoint: str) -> None:
-    paths = {k: f"{root}/{k}" for k in ["answers", "rejects", "ledger", "cursor", "trip_counts"]}
+    paths = {k: f"{root}/{k}" for k in ["answers", "results", "rejects", "ledger", "cursor", "trip_counts"]}
     # The trips do not change while requests stream in: reduce them once to the
     # per-borough day-hour counts every batch joins against.
     borough_day_hour_counts(trips, zones).write.mode("overwrite").parquet(paths["trip_counts"])
@@ -46,7 +48,10 @@ def answer_stream(stream: DataFrame, trips: DataFrame, zones: DataFrame, root: s
             versions = run_ledger(change_feed(listing, cursor), processed).persist()
             validated = validate_requests(versions, batch).persist()
             counts = spark.read.parquet(paths["trip_counts"])
-            write_batch(answer_valid_requests(None, None, validated, counts), paths["answers"], batch_id)
+            answers = answer_valid_requests(None, None, validated, counts).persist()
+            write_batch(answers, paths["answers"], batch_id)
+            write_results(results_per_name(answers, validated), paths["results"])
+            answers.unpersist()
             write_batch(validated.where(F.col("status") == "rejected"), paths["rejects"], batch_id)
             write_batch(versions, paths["ledger"], batch_id)
             seen = cursor_state(batch, listing)

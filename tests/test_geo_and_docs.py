@@ -126,7 +126,7 @@ def test_nested_documents_normalise(spark):
     df = spark.createDataFrame([("launches", "load1", i, None, json.dumps(x)) for i, x in enumerate(docs)],
                                "table_name string, load_id string, record_id long, fetched_at timestamp_ntz, body string")
     landed = df.select("table_name", "load_id", "record_id", "fetched_at", F.parse_json("body").alias("doc"))
-    leaves, elements = D.walk(landed, D.nesting_depth(landed))
+    leaves, elements = D.walk(landed)
     specs = D.catalogue(leaves, elements, ["launches"])
     counts = {n: D.table_frame(landed, specs, n).count() for n in specs}
     assert counts == {"launches": 2, "launches__payloads": 2, "launches__cores": 1, "launches__cores__flights": 2}

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from meterline.operators import documents
-from meterline.plans import api, trips as trip_jobs, zones as zone_jobs
+from meterline.plans import api, requests, trips as trip_jobs, zones as zone_jobs
 from meterline.sources.tables import TRIP_FILE_SCHEMA, read_table, trip_records, zone_lookup
 from meterline.streaming.trips import load_trip_files
 from tests.conftest import data_dir
@@ -54,11 +54,47 @@ def test_streamed_months_come_in_any_number_of_files(spark, scratch):
     assert loaded() == {"2023-01": 12}
 
 
+def walked(spark, *bodies):
+    rows = [("launches", "1.1", i, dt.datetime(2023, 1, 1), body) for i, body in enumerate(bodies)]
+    landed = spark.createDataFrame(rows, "table_name string, load_id string, record_id long, fetched_at timestamp_ntz, body string") \
+        .selectExpr("table_name", "load_id", "record_id", "fetched_at", "parse_json(body) AS doc")
+    specs = documents.catalogue(*documents.walk(landed), ["launches"])
+    return {name: documents.table_frame(landed, specs, name) for name in specs}
+
+
+def test_nested_fields_survive_other_kinds_of_value(spark):
+    tables = walked(spark, '{"x": {"a": {"b": 1}, "ys": [1, 2]}}', '{"x": "n/a"}')
+    assert set(tables) == {"launches", "launches__x__ys"}
+    assert sorted(str(r.x__a__b) for r in tables["launches"].collect()) == ["1", "None"]
+    assert tables["launches__x__ys"].count() == 2
+
+
+def test_arrays_inside_arrays_have_their_own_table(spark):
+    tables = walked(spark, '{"g": [[1, 2], [3], []]}')
+    assert tables["launches__g"].count() == 3
+    assert sorted((r.list_idx, r.value) for r in tables["launches__g__list"].collect()) == [(0, 1), (0, 3), (1, 2)]
+
+
+def test_number_types_follow_how_numbers_are_written(spark):
+    row = walked(spark, '{"a": 70.0, "b": 70, "c": 123456789012345678901}')["launches"].first()
+    assert (type(row.a), row.a, type(row.b), row.c) == (float, 70.0, int, 123456789012345678901.0)
+
+
+def test_older_request_versions_never_replace_newer_results(spark, scratch):
+    def store(mtime, trips):
+        row = ("box", "q", f"q.{mtime}.json", float(mtime), 1, 8, 1, "Monday", trips)
+        requests.write_results(spark.createDataFrame([row], "inbox string, request_name string, source_file string, mtime double, "
+                               "poll_no long, hour_of_day long, day_of_week_num long, day_of_week string, num_trips long"), scratch + "/results")
+        return [r.num_trips for r in requests.read_results(spark, scratch + "/results").collect()]
+
+    assert [store(5, 50), store(9, 90), store(1, 10)] == [[50], [90], [90]]
+
+
 def test_fields_that_would_share_a_column_name_fail(spark):
     rows = [("launches", "1.1", 1, dt.datetime(2023, 1, 1), '{"webCast": 1, "web_cast": 2}')]
     landed = spark.createDataFrame(rows, "table_name string, load_id string, record_id long, fetched_at timestamp_ntz, body string") \
         .selectExpr("table_name", "load_id", "record_id", "fetched_at", "parse_json(body) AS doc")
-    leaves, elements = documents.walk(landed, documents.nesting_depth(landed))
+    leaves, elements = documents.walk(landed)
     with pytest.raises(ValueError, match="web_cast"):
         documents.catalogue(leaves, elements, ["launches"])
 
