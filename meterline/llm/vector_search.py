@@ -36,14 +36,14 @@ def mass_left(vertical: np.ndarray) -> np.ndarray:
     return np.sqrt(np.concatenate([np.cumsum(squares[::-1], axis=0)[::-1], np.zeros((1, vertical.shape[1]))]))
 
 
-def search_block(vertical: np.ndarray, left: np.ndarray, query: np.ndarray, top: int,
+def search_block(vertical: np.ndarray, left: np.ndarray, query: np.ndarray, top: int, alive: np.ndarray,
                  reached: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Columns that may be among the ``top`` best of ``query``, and their scores.
+    """Columns of ``alive`` that may be among its ``top`` best for ``query``, and their scores.
 
     ``left`` is ``mass_left(vertical)``; ``reached`` is a score that the query's ``top``-th match has already.
     """
     own = mass_left(query[:, None])[:, 0]
-    alive, scores = np.arange(vertical.shape[1]), np.zeros(vertical.shape[1], np.int64)
+    scores = np.zeros(len(alive), np.int64)
     for number, at in enumerate(range(0, len(query), DIMENSION_BLOCK), 1):
         block = vertical[at:at + DIMENSION_BLOCK]
         scores = scores + query[at:at + DIMENSION_BLOCK] @ (block if len(alive) == block.shape[1] else block[:, alive])
@@ -70,11 +70,10 @@ def _search(queries: list[tuple[int, list[int]]], top: int):
                     if len(query) != size:
                         continue
                     old_ids, old = best[query_id]
-                    found, scores = search_block(vertical, left, np.array(query), top + 1,
+                    found, scores = search_block(vertical, left, np.array(query), top, np.flatnonzero(ids[rows] != query_id),
                                                  old[-1] if len(old) == top else -np.inf)
-                    found = ids[rows[found]]
-                    new_ids = np.concatenate([old_ids, found[found != query_id]])
-                    new = np.concatenate([old, scores[found != query_id]])
+                    new_ids = np.concatenate([old_ids, ids[rows[found]]])
+                    new = np.concatenate([old, scores])
                     order = np.lexsort([new_ids, -new])[:top]
                     best[query_id] = new_ids[order], new[order]
         for query_id, (ids, scores) in best.items():

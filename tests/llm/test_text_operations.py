@@ -107,6 +107,16 @@ def test_nearest_vectors(spark):
     assert sorted(map(tuple, vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0).collect())) == want
 
 
+def test_repeated_query_rows_leave_all_matches(spark):
+    rng = np.random.default_rng(6)
+    vectors = [(i, [float(x) for x in rng.normal(size=24).astype("f4")]) for i in range(60)]
+    table = spark.createDataFrame(vectors + vectors[:1] * 30, "vec_id long, embedding array<float>").coalesce(1)
+    whole = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in vectors}
+    want = [i for _, i in sorted((-int(whole[0] @ v), i) for i, v in whole.items() if i)[:10]]
+    found = vector_search.nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == want
+
+
 def test_packing_is_an_exact_round_trip(documents, rows):
     from tokenizers import Tokenizer
 
