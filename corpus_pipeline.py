@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.llm.contamination import drop_contaminated
 from meterline.llm.line_dedup import drop_repeated_lines
@@ -32,9 +33,18 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the least id of each group of near duplicates.
+
+    Rows are numbered first, as ids may be null or repeat. A document without an id gives way to one with an id.
+    """
+    path = workspace(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text")) \
+        .select(F.col("doc_id").alias("row"), "component_id")
+    first = numbered.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "row")).alias("first")).select("first.row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

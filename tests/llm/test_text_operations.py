@@ -243,6 +243,16 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in found.where("n_notices > 0").collect()} == {1000: ["mit"], 1001: ["apache"]}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    copy, alone = prose(40, 50), prose(41, 50)
+    rows = [(None, alone), (None, prose(42, 50)), (7, copy), (7, copy), (None, copy), (9, copy + " end"), (7, prose(43, 50)), (None, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    want = [rows[i] for i in (0, 1, 2, 6, 7)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     import corpus_pipeline
 
