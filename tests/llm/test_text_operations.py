@@ -162,10 +162,16 @@ def test_repeated_lines(spark):
     texts = {r.doc_id: r.text for r in found.collect()}
     assert len(texts) == len(rows) and texts[4] is None and texts[5] == ""
     assert sum(line in lower(t) for t in texts.values() if t) == 1  # one occurrence stays
-    assert texts[2] is None or "yes" in texts[2]
+    assert texts[2] == "intro of two"
     assert prose(9, 30) in texts[6]
 
 
+def test_short_lines_that_repeat_exactly(spark):
+    rows = [(1, "Yes\n\n}\nno\n"), (2, "yes\n\n} \nnot so\n"), (3, "two words\ntwo  WORDS\nno")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "Yes\n\n}\nno\n", 2: "\nnot so\n", 3: "two words"}
+
+
 PII = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
