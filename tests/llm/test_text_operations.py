@@ -166,6 +166,40 @@ def test_repeated_lines(spark):
     assert prose(9, 30) in texts[6]
 
 
+def edit_similarity(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return 1 - row[-1] / max(len(a), len(b))
+
+
+def test_edited_lines_are_found(spark):
+    """One word in ten, at least one, is replaced by another made-up one, in lines of several lengths."""
+    rng, pairs = np.random.default_rng(4), []
+
+    def word():
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(3, 9)))
+
+    for n_words in np.repeat([5, 10, 20, 32, 100], 40):
+        line = [word() for _ in range(n_words)]
+        edited = list(line)
+        for i in rng.choice(n_words, max(1, n_words // 10), replace=False):
+            edited[i] = word()
+        pairs.append((n_words, " ".join(line), " ".join(edited)))
+    rows = [(2 * i + k, line) for i, (_, *pair) in enumerate(pairs) for k, line in enumerate(pair)]
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {}
+    for i, (n_words, a, b) in enumerate(pairs):
+        similar, dropped = edit_similarity(a, b) >= line_dedup.SIMILARITY, left[2 * i + 1] == ""
+        assert left[2 * i] == a and similar >= dropped
+        if similar:
+            found.setdefault(n_words, []).append(dropped)
+    recall = {int(n): float(np.mean(d)) for n, d in found.items()}
+    assert len(recall) == 5 and min(recall.values()) >= 0.95, recall
+
+
 def test_short_lines_that_repeat_exactly(spark):
     rows = [(1, "Yes\n\n}\nno\n"), (2, "yes\n\n} \nnot so\n"), (3, "two words\ntwo  WORDS\nno")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
