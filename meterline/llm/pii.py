@@ -1,9 +1,9 @@
 """Find personal data: identifiers of known form, and others that stand in the same contexts.
 
-Base patterns give the seeds. A seed's context is the word before it and the shape of its characters; contexts
-become patterns, and patterns and the identifiers they stand with form a graph. In each round a pattern's score
-is the share of its identifiers that are known to be of one kind, and identifiers of high-scoring patterns
-become known. All steps are DataFrame operations.
+Base patterns give the seeds. The words around a seed become patterns, whatever the seed looks like, and patterns
+and the identifiers they stand with form a graph. In each round a pattern's score is the share of its identifiers
+that are known to be of one kind, and identifiers of high-scoring patterns become known; as they also stand in
+other contexts, the next round finds more. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -22,25 +22,26 @@ KINDS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words that hold a digit or an at sign may be identifiers.
+#: Words that hold a digit or an at sign may be identifiers, alone or in a row.
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+CANDIDATES = CANDIDATE + r"(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 ROUNDS = 3
 SUPPORT = 3  # different known identifiers that a pattern needs
 CONFIDENCE = 0.8
-CONTEXT = 40  # characters in which the word before an identifier is looked for
+CONTEXT = 40  # characters on each side of an identifier in which words are looked for
 
 
-def found_spans(text: str, pattern: str) -> Column:
-    """Matches of ``pattern`` in order, as structs of ``start``, ``stop`` (code points) and ``value``."""
+def found_spans(text: str, pattern: str) -> str:
+    """SQL for the matches of ``pattern`` in order, as structs of ``start``, ``stop`` (code points) and ``value``."""
     quoted = pattern.replace("\\", "\\\\")
-    return F.expr(f"""aggregate(
+    return f"""aggregate(
         arrays_zip(split({text}, '{quoted}', -1), regexp_extract_all({text}, '{quoted}', 0)),
         named_struct('at', 0L, 'spans', CAST(array() AS array<struct<start: bigint, stop: bigint, value: string>>)),
         (s, x) -> IF(x['1'] IS NULL, s, named_struct(
             'at', s.at + length(x['0']) + length(x['1']),
             'spans', concat(s.spans, array(named_struct('start', s.at + length(x['0']),
                                                         'stop', s.at + length(x['0']) + length(x['1']), 'value', x['1']))))),
-        s -> s.spans)""")
+        s -> s.spans)"""
 
 
 def valid(kind: str, value: Column) -> Column:
@@ -71,21 +72,29 @@ def _count(kind: str) -> Column:
 
 
 def _contexts(spans: str) -> str:
-    """Adds to each span the last word before it and the shape of its characters."""
-    before = f"substring(text, greatest(x.start - {CONTEXT}, 0) + 1, least(x.start, {CONTEXT}))"
+    """Adds to each span its patterns: the word before it, two words before it, one on each side, two after it."""
+    before = f"reverse(split(rtrim(lower(substring(text, greatest(x.start - {CONTEXT}, 0) + 1, least(x.start, {CONTEXT})))), '\\\\s+'))"
+    after = f"split(ltrim(lower(substring(text, x.stop + 1, {CONTEXT}))), '\\\\s+')"
     return f"""transform({spans}, x -> named_struct('kind', x.kind, 'start', x.start, 'stop', x.stop, 'value', x.value,
-        'word', lower(substring_index(rtrim({before}), ' ', -1)),
-        'shape', regexp_replace(regexp_replace(x.value, '[0-9]', '9'), '[A-Za-z]+', 'a')))"""
+        'patterns', transform(array(named_struct('b', {before}, 'a', {after})), w -> filter(array(
+            nullif(w.b[0], '') || ' _', nullif(get(w.b, 1), '') || ' ' || nullif(w.b[0], '') || ' _',
+            nullif(w.b[0], '') || ' _ ' || nullif(w.a[0], ''), '_ ' || nullif(w.a[0], '') || ' ' || nullif(get(w.a, 1), '')),
+            p -> p IS NOT NULL))[0]))"""
 
 
 def base_spans(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` (valid matches of the base patterns by kind, then start) and ``others`` (candidate
-    words outside of them), each span with its context."""
+    words outside of them), each span with its patterns. A row of candidate words is one span, unless a base span
+    lies in it."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .select("doc_id", "text", *[found_spans("text", p).alias(k) for k, p in KINDS.items()],
-                found_spans("text", CANDIDATE).alias("candidates"))
+        .select("doc_id", "text", *[F.expr(found_spans("text", p)).alias(k) for k, p in KINDS.items()],
+                F.expr(found_spans("text", CANDIDATES)).alias("candidates"))
     parts = [_valid_spans(kind) for kind in KINDS]
     rows = rows.select("doc_id", "text", "candidates", F.concat(*parts).alias("base"))
+    words = found_spans("c.value", CANDIDATE)
+    rows = rows.withColumn("candidates", F.expr(f"""flatten(transform(candidates, c -> IF(
+        exists(base, b -> b.start < c.stop AND c.start < b.stop),
+        transform({words}, w -> named_struct('start', c.start + w.start, 'stop', c.start + w.stop, 'value', w.value)), array(c))))"""))
     others = F.expr("""transform(filter(candidates, c -> NOT exists(base, b -> b.start < c.stop AND c.start < b.stop)),
         c -> named_struct('kind', CAST(NULL AS string), 'start', c.start, 'stop', c.stop, 'value', c.value))""")
     rows = rows.withColumn("others", others)
@@ -93,18 +102,18 @@ def base_spans(documents: DataFrame) -> DataFrame:
 
 
 def discover(spans: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
-    """``value`` and ``kind`` of unseen identifiers, from a table of ``kind`` (null if unknown), ``value``,
-    ``word`` and ``shape``."""
+    """``value`` and ``kind`` of unseen identifiers, from a table of ``kind`` (null if unknown), ``value``
+    and ``patterns``."""
     spark, path = spans.sparkSession, workspace(spans.sparkSession, "pii-patterns")
-    spans.groupBy("word", "shape", "value").agg(F.min("kind").alias("seed")).write.parquet(f"{path}/graph")
+    spans.withColumn("pattern", F.explode("patterns")).groupBy("pattern", "value").agg(F.min("kind").alias("seed")).write.parquet(f"{path}/graph")
     graph = spark.read.parquet(f"{path}/graph")
     known = graph.where("seed is not null").groupBy("value").agg(F.min("seed").alias("kind"))
     seeds = known
     for number in range(rounds):
-        size = graph.groupBy("word", "shape").agg(F.count("*").alias("size"))
-        patterns = graph.drop("seed").join(known, "value").groupBy("word", "shape", "kind").agg(F.count("*").alias("hits")) \
-            .where(F.col("hits") >= support).join(size, ["word", "shape"]).where(F.col("hits") >= confidence * F.col("size"))
-        new = graph.where("seed is null").join(patterns.select("word", "shape", "kind"), ["word", "shape"]) \
+        size = graph.groupBy("pattern").agg(F.count("*").alias("size"))
+        patterns = graph.drop("seed").join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("hits")) \
+            .where(F.col("hits") >= support).join(size, "pattern").where(F.col("hits") >= confidence * F.col("size"))
+        new = graph.where("seed is null").join(patterns.select("pattern", "kind"), "pattern") \
             .groupBy("value").agg(F.min("kind").alias("kind"))
         seeds.unionAll(new.join(seeds, "value", "left_anti")).write.parquet(f"{path}/{number}")
         known = spark.read.parquet(f"{path}/{number}")

@@ -235,6 +235,19 @@ def test_contexts_discover_identifiers(spark):
     assert {r.doc_id for r in found if len(r.spans) > len(r.base)} == {5}
 
 
+def test_contexts_discover_identifiers_of_other_forms(spark):
+    """Numbers and handles that no base pattern covers, one of them only by way of another; all are made up for the test."""
+    phones = [f"reach me at +1 (234) 555-01{i} after lunch" for i in range(10, 40)]
+    mails = [f"write to user{i}@mail.example for details" for i in range(12)]
+    others = ["reach me at (234) 555-0177 after lunch", "write to @some_handle for details", "the page has 12 lines in it",
+              *[f"desk line 555-02{i} rings twice" for i in range(10, 14)], "desk line 555-0300 rings twice",
+              *[f"reach me at 555-02{i} after lunch" for i in range(10, 14)]]
+    texts = phones + mails + others
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    extra = {texts[r.doc_id][s.start:s.stop]: s.kind for r in found for s in r.spans if s not in r.base}
+    assert extra == {"(234) 555-0177": "phone", "@some_handle": "email", "555-0300": "phone"} | {f"555-02{i}": "phone" for i in range(10, 14)}
+
+
 def test_tool_calls(spark):
     """A made-up conversation: a chain of two calls, a call that waits for itself, and an unanswered one."""
     calls = ('{"tool_calls": [{"id": "b", "name": "add", "after": ["a"], "arguments": {"y": 2, "x": 1}},'
