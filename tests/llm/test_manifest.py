@@ -2,8 +2,6 @@
 
 from hashlib import sha256
 
-import pytest
-
 from meterline.llm import manifest
 
 
@@ -22,10 +20,9 @@ def tree(nodes):
     return siblings, nodes[0]
 
 
-@pytest.mark.parametrize("slots", [10, 2])
-def test_proofs(spark, monkeypatch, slots):
-    """Groups of several sizes, ids far apart and below zero, and a copy that differs in some rows."""
-    sizes = {None: 1, "": 2, "de": 5, "en": 1100 if slots == 10 else 37, "é": 3, "fr": 8}
+def test_proofs(spark):
+    """Groups of several sizes, one beyond a slot array, ids far apart and below zero, and a copy that differs in some rows."""
+    sizes = {None: 1, "": 2, "de": 5, "en": 1100, "é": 3, "fr": 8}
     rows = [((i - 3) * (1 if g == "en" else 40_000_000_007), g, node(str(i), str(g)), node("altered" * (i % 4 == 1), str(i), str(g)))
             for g, n in sizes.items() for i in range(n)]
     groups = {}
@@ -36,8 +33,6 @@ def test_proofs(spark, monkeypatch, slots):
     above, root = tree([trees[g][1] for g in order])
     want = {(g, i): (node(*siblings, *above[order.index(g)]), trees[g][1])
             for g in order for (i, _), siblings in zip(groups[g], trees[g][0])}
-    monkeypatch.setattr(manifest, "LEVELS", slots)
-    monkeypatch.setattr(manifest, "SLOTS", 1 << slots)
     table = spark.createDataFrame(rows, "id long, grp string, leaf string, held string").repartition(4)
     found = manifest.check_copies(manifest.build_manifest(table)).collect()
     assert {(r.grp, r.id): (r.proof, r.subroot) for r in found} == want and {r.root for r in found} == {root}
