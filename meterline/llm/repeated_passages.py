@@ -29,14 +29,15 @@ LENGTH = 200  # bytes of the shortest passage that counts
 BATCHES = 4
 SPAN = 1 << 20  # bytes of text that are hashed at once
 PIECES = 4096  # stretches whose strings are hashed at once
+PART = 1000  # stretches with one landmark from which on their strings are dealt out to several tasks
 
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 #: A random-looking factor for each byte value.
 CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
-ENTRY = "row long, landmark long, stretch long, start long, strings int, repeated boolean"
-STRING = "row long, string long, landmark int, start long, repeated boolean"
+ENTRY = "row long, landmark long, stretch long, start long, lead int, strings int, repeated boolean"
+PIECE = "row long, landmark long, part int, start long, piece binary"
 
 
 def _powers(base: np.uint64, size: int) -> np.ndarray:
@@ -54,9 +55,12 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(raw: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Columns ``landmark, stretch, start, strings`` of the texts in ``raw``; ``ends`` has each byte's end of text."""
+    """Columns ``landmark, stretch, start, lead, strings`` of the texts in ``raw``; ``ends`` has each byte's end of text.
+
+    ``lead`` is how far the landmark lies behind the start.
+    """
     if len(raw) < length:
-        return np.empty((4, 0), np.int64)
+        return np.empty((5, 0), np.int64)
     known = length // 2  # bytes by which a landmark is chosen
     down = _powers(_INVERSE, len(raw))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[raw] * _powers(_BASE, len(raw))[:-1])])
@@ -69,7 +73,7 @@ def stretches(raw: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     begin, last = start[first], start[np.append(first[1:], len(start)) - 1]
     text = (sums[last + length] - sums[begin]) * down[begin]
     return np.stack([marks[at[first]].view(np.int64), mix(text + (at[first] - begin).astype(np.uint64)).view(np.int64),
-                     begin, last - begin + 1])
+                     begin, at[first] - begin, last - begin + 1])
 
 
 def _repeats(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,44 +101,71 @@ def _entries(length: int, span: int):
                 part = stretches(raw[a:a + span + length - 1], ends[a:a + span + length - 1] - a, length)
                 part[2] += a
                 parts.append(part)
-            landmark, stretch, start, strings = np.concatenate(parts, axis=1) if parts else np.empty((4, 0), np.int64)
+            landmark, stretch, start, lead, strings = np.concatenate(parts, axis=1) if parts else np.empty((5, 0), np.int64)
             repeated, first = _repeats(stretch, landmark)
             text = np.searchsorted(bounds, start, "right") - 1
             columns = [pa.array(rows[text]), pa.array(landmark, mask=~first), pa.array(stretch, mask=~first),
-                       pa.array(start - bounds[text]), pa.array(strings.astype(np.int32)), pa.array(repeated)]
+                       pa.array(start - bounds[text]), pa.array(lead.astype(np.int32)), pa.array(strings.astype(np.int32)),
+                       pa.array(repeated)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
     return entries
 
 
-def _strings(length: int):
-    """Fingerprints of the single strings of the stretches that ``crowded`` lists for each text."""
-    names = [field.split()[0] for field in STRING.split(", ")]
-    most = length - length // 2 + 1
-    up, down = _powers(_BASE, length + most), _powers(_INVERSE, most)[:most]
+def _pieces(length: int):
+    """The text of each stretch that ``crowded`` lists."""
+    names = [field.split()[0] for field in PIECE.split(", ")]
 
-    def strings(batches):
+    def pieces(batches):
         for batch in batches:
             raw, bounds = utf8_buffers(batch.column("text"))
-            raw = np.append(raw, np.zeros(length + most, np.uint8))
             lists = batch.column("crowded")
             text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             found = lists.flatten()
-            start, count, landmark = [found.field(n).to_numpy() for n in ("start", "strings", "landmark")]
-            for a in range(0, len(start), PIECES):
-                own = slice(a, a + PIECES)
-                begin = bounds[text[own]] + start[own]
-                codes = CODES[raw[begin[:, None] + np.arange(length + most - 1)]] * up[:length + most - 1]
-                sums = np.concatenate([np.zeros((len(begin), 1), np.uint64), np.cumsum(codes, 1)], axis=1)
+            for a in range(0, len(text), PIECES):
+                own, part = text[a:a + PIECES], found.slice(a, PIECES)
+                start, strings = part.field("start").to_numpy(), part.field("strings").to_numpy()
+                sizes = strings.astype(np.int64) + length - 1
+                edges = np.concatenate([[0], np.cumsum(sizes)])
+                data = raw[np.repeat(bounds[own] + start - edges[:-1], sizes) + np.arange(edges[-1])]
+                piece = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([pa.array(batch.column("row").to_numpy()[own]), part.field("landmark"),
+                                                  part.field("part"), part.field("start"), piece], names=names)
+    return pieces
+
+
+def _strings(length: int):
+    """Fingerprint and place of each string of the pieces."""
+    most = length - length // 2 + 1
+    up, down = _powers(_BASE, length + most - 2), _powers(_INVERSE, most - 1)
+
+    def strings(batches):
+        for batch in batches:
+            for part in (batch.slice(a, PIECES) for a in range(0, batch.num_rows, PIECES)):
+                data = part.column("piece").cast(pa.large_binary())
+                edges = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+                raw = np.append(np.frombuffer(data.buffers()[2], np.uint8)[:edges[-1]], np.zeros(length + most, np.uint8))
+                codes = CODES[raw[edges[:-1, None] + np.arange(length + most - 1)]] * up
+                sums = np.concatenate([np.zeros((len(data), 1), np.uint64), np.cumsum(codes, 1)], axis=1)
                 prints = mix((sums[:, length:length + most] - sums[:, :most]) * down).view(np.int64)
-                piece, offset = np.nonzero(np.arange(most) < count[own][:, None])
-                prints, marks = prints[piece, offset], (landmark[own][piece] >> 32).astype(np.int32)
-                repeated, first = _repeats(prints, marks)
-                columns = [pa.array(batch.column("row").to_numpy()[text[own]][piece]), pa.array(prints, mask=~first),
-                           pa.array(marks, mask=~first), pa.array(start[own][piece] + offset), pa.array(repeated)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                piece, offset = np.nonzero(np.arange(most) <= np.diff(edges)[:, None] - length)
+                columns = [prints[piece, offset], (part.column("landmark").to_numpy()[piece] >> 32).astype(np.int32),
+                           part.column("row").to_numpy()[piece], part.column("start").to_numpy()[piece] + offset]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["string", "mark", "row", "start"])
     return strings
 
 
+def _equal_neighbours(batches):
+    """Places of the strings, sorted by fingerprint, that are equal to one beside them."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch])
+        string, mark = table["string"].to_numpy(), table["mark"].to_numpy()
+        same = (string[1:] == string[:-1]) & (mark[1:] == mark[:-1])
+        keep = np.append(False, same) | np.append(same, False)
+        yield from table.select(["row", "start"]).filter(pa.array(keep[:len(table)])).combine_chunks().to_batches()
+        held = batch.slice(batch.num_rows - 1) if batch.num_rows else held
+
+
 def _cut(length: int, schema: T.StructType):
     """Take the strings that begin at ``starts`` (with ``strings`` more each) out of their text."""
     def cut(batches):
@@ -192,14 +223,19 @@ class PassageIndex:
         entries = self.levels[0][1]
         for _, level in self.levels[1:]:
             entries = entries.unionAll(level)
-        shared = entries.groupBy("landmark").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high")).where("low < high")
-        crowded = entries.join(shared, "landmark", "left_semi").groupBy("row") \
-            .agg(F.collect_list(F.struct("start", "strings", "landmark")).alias("crowded"))
-        strings = texts.join(crowded, "row").select("row", "text", "crowded").mapInArrow(_strings(self.length), STRING)
-        same = Window.partitionBy("string", "landmark", F.when(F.col("string").isNull(), F.col("row"))).orderBy("row", "start")
-        single = self.stages.store(
-            strings.withColumn("other", F.coalesce(F.lag("row").over(same), F.lead("row").over(same)))
-            .where("repeated or other is not null").select("row", "start", F.lit(1).alias("strings")))
+        most = self.length - self.length // 2 + 1
+        shared = entries.groupBy("landmark").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count("*").alias("n")) \
+            .where("low < high").select("landmark", F.ceil(most / F.least(F.ceil(F.col("n") / PART), F.lit(most))).cast("int").alias("width"))
+        # Equal strings have their landmark equally far in, so the strings of a frequent landmark are dealt out by that.
+        narrow = entries.join(shared, "landmark").withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((most - 1) / F.col("width")).cast("int")))) \
+            .withColumn("skip", F.greatest(F.lit(0), F.expr("lead - (part + 1) * width + 1"))) \
+            .withColumn("left", F.least(F.col("strings"), F.expr("lead - part * width + 1")) - F.col("skip")).where("left > 0")
+        crowded = narrow.groupBy("row").agg(F.collect_list(F.struct(
+            (F.col("start") + F.col("skip")).alias("start"), F.col("left").alias("strings"), "landmark", "part")).alias("crowded"))
+        strings = texts.join(crowded, "row").select("row", "text", "crowded").mapInArrow(_pieces(self.length), PIECE) \
+            .repartition("landmark", "part").mapInArrow(_strings(self.length), "string long, mark int, row long, start long")
+        single = self.stages.store(strings.sortWithinPartitions("string", "mark").mapInArrow(_equal_neighbours, "row long, start long")) \
+            .withColumn("strings", F.lit(1))
         out = single
         for found in self.found:
             out = out.unionAll(found)
@@ -215,7 +251,7 @@ def cut_repeated_passages(documents: DataFrame, length: int = LENGTH, batches: i
     split a character). Null texts count as empty. Repeated rows are copies of each other like any others.
     """
     stages = Stages(documents.sparkSession, "repeated-passages")
-    numbered = stages.store(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    numbered = stages.store(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), by="row")
     texts = numbered.select("row", "doc.text")
     index = PassageIndex(stages, length)
     for batch in range(batches):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.session import workspace
@@ -15,13 +17,21 @@ class Stages:
     def __init__(self, spark: SparkSession, job: str):
         self.spark, self.path, self.count = spark, workspace(spark, job), 0
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. The step's shuffle files go as soon as it has ended."""
+    def store(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``rows`` and read them back. The step's shuffle files go as soon as it has ended.
+
+        Rows stored ``by`` a column lie in buckets, so that later joins on it leave them where they are.
+        """
         self.count += 1
         path, before = f"{self.path}/{self.count}", self.spark.conf.get(CLEANUP)
         self.spark.conf.set(CLEANUP, "true")
         try:
-            rows.write.parquet(path)
+            if by is None:
+                rows.write.parquet(path)
+            else:
+                buckets, name = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"stage_{uuid.uuid4().hex}"
+                rows.repartition(buckets, by).write.bucketBy(buckets, by).option("path", path).saveAsTable(name)
+                return self.spark.table(name)
         finally:
             self.spark.conf.set(CLEANUP, before)
         return self.spark.read.schema(rows.schema).parquet(path)
