@@ -57,4 +57,5 @@ def is_calendar_date(s: Column) -> Column:
 
 
 def is_iso_instant(s: Column) -> Column:
-    return F.coalesce(s.rlike(ISO_INSTANT_PATTERN), F.lit(False))
+    """An ISO-8601 instant that exists (30 February does not)."""
+    return F.coalesce(s.rlike(ISO_INSTANT_PATTERN) & F.try_to_timestamp(s).isNotNull(), F.lit(False))

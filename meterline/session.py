@@ -62,13 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_partitioned_parquet(spark: SparkSession, path: str, merge_schema: bool = False):
+def read_partitioned_parquet(spark: SparkSession, path: str, schema=None):
     """Parquet folder whose partition values stay strings (``1674445100.000002`` is a load id, not a number)."""
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
+        reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
     finally:
         spark.conf.set(key, before)

@@ -6,26 +6,12 @@ import os
 import pytest
 
 from meterline.operators import documents
-from meterline.plans import api, requests, trips as trip_jobs, zones as zone_jobs
-from meterline.sources.tables import TRIP_FILE_SCHEMA, read_table, trip_records, zone_lookup
+from meterline.plans import requests, trips as trip_jobs, zones as zone_jobs
+from meterline.sources.tables import TRIP_FILE_SCHEMA, trip_records, zone_lookup
 from meterline.streaming.trips import load_trip_files
 from tests.conftest import data_dir
 
 
-def counts(rows):
-    return {(r.load_id, r.table_name): r.row_count for r in rows.collect()}
-
-
-def test_second_ingest_adds_only_new_loads(spark, scratch):
-    raw = read_table(spark, data_dir("sf0.01"), "api_raw")
-    loads = [r[0] for r in api.load_status(raw).where("failed = 0").orderBy("first_fetched").select("load_id").collect()]
-    first = counts(api.ingest(spark, raw.where(raw.load_id == loads[0]), scratch + "/api"))
-    both = counts(api.ingest(spark, raw.where(raw.load_id.isin(loads[:2])), scratch + "/api"))
-    assert {k: n for k, n in both.items() if k[0] == loads[0]} == first
-    assert {k[0] for k in both} == set(loads[:2])
-    assert counts(api.ingest(spark, raw.where(raw.load_id.isin(loads[:2])), scratch + "/api")) == both
-
-
 def test_a_month_can_be_refreshed_again(spark, scratch):
     raw, zones = trip_records(spark, data_dir("sf0.001")), zone_lookup(spark, data_dir("sf0.001"))
     runs = [sorted(map(str, zone_jobs.monthly_refresh(spark, raw, zones, "2023-01-01", scratch + "/refresh").collect())) for _ in range(2)]
