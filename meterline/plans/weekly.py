@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from meterline.functions.timeparts import round_half_even, week_start
 from meterline.operators.calendar import week_keys
 from meterline.operators.keyed import upsert_by_key
+from meterline.operators.partitioned import PartitionedTable
 from meterline.operators.versioned import VersionedSummary
+from meterline.plans.trips import load_trip_month
 from meterline.session import workspace
 from meterline.sources.tables import trip_records, trips_view
 
@@ -68,6 +70,25 @@ def refresh_weekly_summary(spark: SparkSession, trips: DataFrame, summary: Versi
     return summary.read()
 
 
+def reload_month(table: PartitionedTable, summary: VersionedSummary, file_rows: DataFrame, month: str) -> DataFrame:
+    """Replace a month of the trips table, then recompute the weeks of the summary that this affects.
+
+    Those are the weeks in which the month's old or new file has a pickup, wherever they lie. They are noted down before
+    the month changes, so that a run which breaks off leaves them to the next one. Returns the summary with ``recomputed``.
+    """
+    spark = table.spark
+    pending = VersionedSummary(spark, summary.root + "-pending", T.StructType([T.StructField("period", T.StringType())]), "parquet")
+    old = table.read().where(F.col(table.partition_col) == month).select("pickup_datetime")
+    both = old.unionAll(file_rows.select(F.col("tpep_pickup_datetime").cast("timestamp_ntz")))
+    weeks = both.select(F.date_format(week_start(F.col("pickup_datetime")), "yyyy-MM-dd").alias("period")).unionAll(pending.read())
+    pending.write(weeks.distinct().join(summary.read().select("period"), "period", "left_semi"))
+    load_trip_month(table, file_rows, month)
+    affected = sorted(r["period"] for r in pending.read().collect())
+    found = refresh_weekly_summary(spark, table.read(), summary, affected) if affected else summary.read()
+    pending.write(spark.createDataFrame([], pending.schema))
+    return found.withColumn("recomputed", F.col("period").isin(affected))
+
+
 def zone_week_rolling(spark: SparkSession, trips: DataFrame, start: str = REPORT_START, end: str = REPORT_END,
                       window_weeks: int = 4) -> DataFrame:
     """Weekly pickups per zone with a trailing average over this week and the previous ones.

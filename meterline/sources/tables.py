@@ -72,10 +72,10 @@ def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ZONE_LOOKUP_SCHEMA).parquet(f"{data_dir.rstrip('/')}/zone_lookup.parquet")
 
 
-def trips_view(raw: DataFrame, partition_col: str = "file_month") -> DataFrame:
-    """Trip rows under the trips table's names and types; the month label comes from the file."""
+def trips_view(raw: DataFrame, partition_col: str = "file_month", keep: list[str] | None = None) -> DataFrame:
+    """Trip rows under the trips table's names and types; the month label comes from the file. Columns to ``keep`` come last."""
     cols = [F.col(src).cast(kind).alias(name) for name, kind, src in TRIPS_COLUMNS]
-    return raw.select(*cols, F.col(partition_col).alias(TRIPS_PARTITION_COLUMN))
+    return raw.select(*cols, F.col(partition_col).alias(TRIPS_PARTITION_COLUMN), *(keep or []))
 
 
 def zones_view(zone_rows: DataFrame) -> DataFrame:
