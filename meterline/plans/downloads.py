@@ -7,10 +7,10 @@ never count, whatever their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.sources.fetch import TRIPS_FILE_TEMPLATE, ZONES_FILE_TEMPLATE, fetch_files, month_of_key
+from meterline.sources.fetch import month_of_key
 from meterline.sources.tables import read_table
 
 
@@ -25,22 +25,38 @@ def landing_status(fetch_log: DataFrame) -> DataFrame:
 
 
 def fetch_manifest(requests: DataFrame, landing_root: str) -> DataFrame:
-    """``asset, partition_key, url, path``: where each requested file lands.
+    """``feed, asset, partition_key, url, path``: where each requested file lands.
 
-    Trip files land as ``taxi_trips_<YYYY-MM>.parquet``, the zone file as ``taxi_zones.csv``.
-    ``requests`` holds ``asset`` (``trips_file`` or ``zones_file``), ``partition_key`` and ``url``.
+    Each feed has its own folder. In it, trip files are named ``taxi_trips_<YYYY-MM>.parquet`` and the zone file
+    ``taxi_zones.csv``. ``requests`` holds ``feed``, ``asset`` (``trips_file`` or ``zones_file``), ``partition_key`` and ``url``.
     """
-    month = month_of_key(F.col("partition_key"))
-    path = (F.when(F.col("asset") == "trips_file",
-                   F.format_string(TRIPS_FILE_TEMPLATE.replace("{root}", "%s").replace("{month}", "%s"),
-                                   F.lit(landing_root), month))
-            .otherwise(F.lit(ZONES_FILE_TEMPLATE.format(root=landing_root))))
-    return requests.select("asset", "partition_key", "url", path.alias("path"))
+    month = F.coalesce(month_of_key(F.col("partition_key")), file_safe(F.col("partition_key")), F.lit("all"))
+    name = F.when(F.col("asset") == "trips_file", F.concat(F.lit("taxi_trips_"), month, F.lit(".parquet"))).otherwise("taxi_zones.csv")
+    return requests.select("feed", "asset", "partition_key", "url", F.concat_ws("/", F.lit(landing_root), file_safe(F.col("feed")), name).alias("path"))
 
 
-def fetch_month_files(requests: DataFrame, landing_root: str, opener=None) -> DataFrame:
-    manifest = fetch_manifest(requests, landing_root)
-    return fetch_files(manifest) if opener is None else fetch_files(manifest, opener)
+def file_safe(name: Column) -> Column:
+    """The name with all characters that mean something in a path or URI written as ``~`` and their code."""
+    return F.translate(F.regexp_replace(F.regexp_replace(F.url_encode(name), "[+]", "~20"), "[*]", "~2A"), "%", "~")
+
+
+def landed_attempts(fetch_log: DataFrame) -> DataFrame:
+    """The attempt of each file that a later one does not replace."""
+    landed = landing_status(fetch_log).where("status = 'landed'").select("fetch_id")
+    return fetch_log.join(landed, "fetch_id", "left_semi")
+
+
+def file_catalogue(spark: SparkSession, status: DataFrame) -> DataFrame:
+    """The landed files of ``status``, read back from storage: ``feed, asset, partition_key, path, byte_count, content``."""
+    landed = status.where("landed")
+    if landed.isEmpty():
+        return landed.select("feed", "asset", "partition_key", "path", F.col("bytes").alias("byte_count"), F.lit("").alias("content"))
+    folders = [r[0] for r in landed.select(F.regexp_extract("path", "^(.*)/", 1)).distinct().collect()]
+    place = "([^/]+/[^/]+)$"  # feed and file name
+    files = spark.read.format("binaryFile").load(folders).select(
+        F.regexp_extract("path", place, 1).alias("place"), F.col("length").alias("byte_count"), F.decode("content", "UTF-8").alias("content"))
+    return landed.withColumn("place", F.regexp_extract("path", place, 1)).join(files, "place") \
+        .select("feed", "asset", "partition_key", "path", "byte_count", "content")
 
 
 def run_download_landing_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,23 @@
-"""Fetching remote files on executors and landing their bytes under templated names.
+"""Fetching remote files on executors and landing their bytes on shared storage.
 
-A manifest DataFrame (``asset, partition_key, url, path``) is fetched with
-``mapInPandas``: each task opens its URLs with the standard library opener (``http``,
-``https`` and ``file`` URLs), keeps the bytes only for an HTTP 200 answer, writes them to
-a temporary name beside the target and renames it into place, so a retried task never
-leaves a partial file. The result is one status row per manifest row.
-
-Targets must be on a file system the executors mount (a local or network path).
+A manifest DataFrame (``feed, asset, partition_key, url, path``) is fetched with ``mapInPandas``: each task opens its
+URLs with the standard library opener (``http``, ``https``, ``file`` and ``data`` URLs) and, for an HTTP 200 answer only,
+copies the bytes piece by piece to a temporary name beside the target, which is then moved into place. A file of any
+size therefore needs little memory, and a landing that breaks off leaves the earlier file whole. Paths may be on any
+file system that PyArrow opens by its URI, such as ``s3://``, ``gs://``, ``hdfs://`` or a mounted folder.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +26,10 @@ from pyspark.sql import functions as F
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATUS_SCHEMA = ("asset string, partition_key string, url string, path string, http_status int, "
+MANIFEST = ["feed", "asset", "partition_key", "url", "path"]
+STATUS_SCHEMA = ("feed string, asset string, partition_key string, url string, path string, http_status int, "
                  "bytes long, landed boolean, error string")
-
-TRIPS_URL_TEMPLATE = "{base}/trip-data/{feed}_tripdata_{month}.parquet"
-TRIPS_FILE_TEMPLATE = "{root}/taxi_trips_{month}.parquet"
-ZONES_FILE_TEMPLATE = "{root}/taxi_zones.csv"
+PIECE = 1 << 20  # bytes that are held at once
 
 
 def month_of_key(partition_key: Column) -> Column:
@@ -40,53 +37,61 @@ def month_of_key(partition_key: Column) -> Column:
     return F.date_format(F.to_date(partition_key), "yyyy-MM")
 
 
-def open_url(url: str, timeout: float = 60.0) -> tuple[int, bytes]:
-    """Fetch a URL; returns (status, body). HTTP errors come back as their status, not raised."""
+def open_url(url: str, timeout: float = 60.0) -> tuple[int, BinaryIO | None]:
+    """Open a URL; returns (status, stream). HTTP errors come back as their status, not raised."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return getattr(resp, "status", None) or 200, resp.read()
+        found = urllib.request.urlopen(url, timeout=timeout)
+        return getattr(found, "status", None) or 200, found
     except urllib.error.HTTPError as err:
-        return err.code, b""
-
+        return err.code, None
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
 
-def land_bytes(path: str, body: bytes) -> None:
-    """Write to a unique temporary name beside ``path``, then rename over it."""
-    target = _local(path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as f:
-        f.write(body)
-    os.replace(tmp, target)
 
-
-def _fetcher(opener: Callable[[str], tuple[int, bytes]]):
+def land(path: str, stream: BinaryIO) -> int:
+    """Copy a stream to ``path``, which changes only once all bytes have arrived; returns their number."""
+    store, target = file_system(path)
+    store.create_dir(target.rpartition("/")[0], recursive=True)
+    temporary, size = f"{target}.part-{uuid.uuid4().hex}", 0
+    try:
+        with store.open_output_stream(temporary) as out:
+            while piece := stream.read(PIECE):
+                size += out.write(piece)
+        store.move(temporary, target)
+    except BaseException:
+        if store.get_file_info(temporary).type != fs.FileType.NotFound:
+            store.delete_file(temporary)
+        raise
+    return size
+
+
+def _fetcher(opener: Callable[[str], tuple[int, BinaryIO | None]]):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                status, size, landed, error = None, None, False, None
+                status, size, error = None, None, None
                 try:
-                    status, body = opener(row.url)
-                    size = len(body)
+                    status, stream = opener(row.url)
                     if status == 200:
-                        land_bytes(row.path, body)
-                        landed = True
+                        with stream:
+                            size = land(row.path, stream)
                     else:
                         error = f"HTTP {status}"
                 except Exception as exc:  # network failures are reported per file, not fatal
-                    error = f"{type(exc).__name__}: {exc}"[:500]
-                out.append((row.asset, row.partition_key, row.url, row.path, status, size, landed, error))
-            yield pd.DataFrame(out, columns=["asset", "partition_key", "url", "path", "http_status", "bytes",
-                                             "landed", "error"])
+                    error = f"{type(exc).__name__}: {exc}"
+                out.append((*row, status, size, size is not None, error))
+            yield pd.DataFrame(out, columns=[*MANIFEST, "http_status", "bytes", "landed", "error"])
     return fetch
 
 
-def fetch_files(manifest: DataFrame, opener: Callable[[str], tuple[int, bytes]] = open_url) -> DataFrame:
+def fetch_files(manifest: DataFrame, opener: Callable[[str], tuple[int, BinaryIO | None]] = open_url) -> DataFrame:
     """Fetch every manifest row on the executors and land 200 answers; one status row each."""
-    rows = manifest.select("asset", "partition_key", "url", "path")
+    rows = manifest.select(*MANIFEST)
     return rows.repartition(max(1, rows.sparkSession.sparkContext.defaultParallelism)).mapInPandas(
         _fetcher(opener), STATUS_SCHEMA)
