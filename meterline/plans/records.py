@@ -67,7 +67,7 @@ def extend_history(spark: SparkSession, api_raw: DataFrame, root: str) -> Commit
         .groupBy("collection", "load_id", "id").agg(F.max_by("body", "record_id").alias("body"))
     seen = newest.join(loads, ["collection", "load_id"]).select(
         "collection", "id", "number", F.lit(None).cast("long").alias("version"), F.col("load_id").alias("valid_from"), same_value("body").alias("value"), "body")
-    held = current.join(last, "collection").select("collection", "id", F.col("last").alias("number"), "version", "valid_from", "value", "body")
+    held = current.join(loads, "collection", "left_semi").join(last, "collection").select("collection", "id", F.col("last").alias("number"), "version", "valid_from", "value", "body")
     by_id = Window.partitionBy("collection", "id").orderBy("number")
     starts = F.col("version").isNotNull() | F.lag("number").over(by_id).isNull() | (F.lag("number").over(by_id) != F.col("number") - 1) \
         | (F.lag("value").over(by_id) != F.col("value"))
