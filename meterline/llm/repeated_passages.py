@@ -195,17 +195,19 @@ class PassageIndex:
 
     def __init__(self, stages: Stages, length: int = LENGTH):
         self.stages, self.length = stages, length
-        self.levels: list[tuple[int, DataFrame]] = []
-        self.found: list[DataFrame] = []
+        self.levels: list[tuple[int, DataFrame, str]] = []  # batches, entries and their folder
+        self.found: list[DataFrame] = []  # repeated stretches that the levels don't hold
 
     def add(self, texts: DataFrame) -> None:
         """Index a batch, and note which of its stretches, and of those indexed before, are repeated."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            merged = newer.unionAll(older).repartition("landmark").sortWithinPartitions("landmark", "stretch")
-            self.levels.append((2 * size, self.stages.store(merged)))
+            (size, newer, *one), (_, older, *other) = self.levels.pop(), self.levels.pop()
+            merged = self.stages.store(newer.unionAll(older).repartition("landmark").sortWithinPartitions("landmark", "stretch"))
+            self.levels.append((2 * size, merged, self.stages.newest))
+            for folder in one + other:
+                self.stages.remove(folder)
         array = texts.select("row", "text").mapInArrow(_entries(self.length, self.span), ENTRY).withColumn("added", F.lit(True))
-        for _, level in self.levels:
+        for _, level, _ in self.levels:
             array = array.unionAll(level.withColumn("added", F.lit(False)))
         # Entries without fingerprints are settled; they are dealt out by their row.
         same = Window.partitionBy("landmark", "stretch", F.when(F.col("landmark").isNull(), F.col("row")))
@@ -214,14 +216,16 @@ class PassageIndex:
             array.withColumn("number", F.row_number().over(order)).withColumn("next", F.lead("row").over(order))
             .withColumn("repeated", F.col("repeated") | F.col("landmark").isNull() | (F.col("number") > 1) | F.col("next").isNotNull())
             .withColumn("added", F.col("added") & (F.col("number") == 1) & F.col("landmark").isNotNull())
-            .where("added or repeated").drop("number", "next"))
-        self.found.append(scanned.where("repeated").select("row", "start", "strings"))
-        self.levels.append((1, scanned.where("added").drop("added")))
+            .where("added or repeated")
+            .select("row", *[F.when(F.col("added"), F.col(c)).alias(c) for c in ("landmark", "stretch")], "start", "lead", "strings", "repeated", "added"),
+            apart="added")
+        self.found.append(scanned.where("NOT added").select("row", "start", "strings"))
+        self.levels.append((1, scanned.where("added").drop("added"), self.stages.newest + "/added=true"))
 
     def repeated(self, texts: DataFrame) -> DataFrame:
         """``row``, ``start``, ``strings``: where repeated strings begin, as runs. ``texts`` holds all that was added."""
         entries = self.levels[0][1]
-        for _, level in self.levels[1:]:
+        for _, level, _ in self.levels[1:]:
             entries = entries.unionAll(level)
         most = self.length - self.length // 2 + 1
         shared = entries.groupBy("landmark").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count("*").alias("n")) \
@@ -236,7 +240,7 @@ class PassageIndex:
             .repartition("landmark", "part").mapInArrow(_strings(self.length), "string long, mark int, row long, start long")
         single = self.stages.store(strings.sortWithinPartitions("string", "mark").mapInArrow(_equal_neighbours, "row long, start long")) \
             .withColumn("strings", F.lit(1))
-        out = single
+        out = single.unionAll(entries.where("repeated").select("row", "start", "strings"))
         for found in self.found:
             out = out.unionAll(found)
         return out
