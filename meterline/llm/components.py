@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.session import workspace
+from meterline.llm.stages import Stages
 
 
 def _stars(edges: DataFrame, towards_larger: bool) -> DataFrame:
@@ -30,12 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour until each component is a star. Every round is written to the shared folder, so lost
     executors cost one round and no node's neighbours are ever gathered in one row.
     """
-    spark, path = edges.sparkSession, workspace(edges.sparkSession, "components")
+    stages, folders = Stages(edges.sparkSession, "components"), []
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     before = None
-    for number in range(1_000_000):
-        current.write.parquet(f"{path}/{number}")
-        current = spark.read.parquet(f"{path}/{number}")
+    while True:
+        current = stages.store(current)
+        folders.append(stages.newest)
+        if len(folders) > 1:  # nothing reads the round before the last any more
+            stages.remove(folders.pop(0))
         state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break
@@ -53,14 +55,12 @@ def linked_within_lists(entries: DataFrame, near: Callable[[Column, Column], Col
     node first. The resulting components, with those of ``known`` links, leave the largest one of each list
     as it is: only nodes outside it are compared with the list's nodes of other components.
     """
-    spark, path = entries.sparkSession, workspace(entries.sparkSession, "lists")
     leader = entries.groupBy("list").agg(F.min(F.struct("node", "info")).alias("leader"))
     stars = entries.join(leader, "list").where("node > leader.node").where(near(F.col("info"), F.col("leader.info")))
     links = similar(stars.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
     links = links if known is None else links.unionAll(known)
-    entries.join(connected_components(links), "node", "left") \
-        .withColumn("component", F.coalesce("component", "node")).write.parquet(path)
-    grouped = spark.read.parquet(path)
+    grouped = Stages(entries.sparkSession, "lists").store(
+        entries.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
     main = grouped.groupBy("list", "component").count() \
         .groupBy("list").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     outside = grouped.join(main, "list").where("component != main") \

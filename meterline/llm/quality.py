@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.llm.textfeatures import labelled_sample, sample_shares, shares, telling_features, text_features
+from meterline.llm.textfeatures import REPEATED, labelled_sample, sample_shares, shares, telling_features, text_features
 from meterline.sources.tables import read_table
 
 SAMPLE_ROWS = 8000
@@ -69,10 +69,13 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, columns: np.ndarray, s
 
 def train_quality(documents: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS,
                   features: int = FEATURES) -> OrdinalModel:
-    """A model of ``ratings`` (``doc_id``, ``grade`` from 0), fitted on at most ``sample_rows`` of them."""
+    """A model of ``ratings`` (``doc_id``, ``grade`` from 0), fitted on at most ``sample_rows`` of them.
+
+    Without any rated text nothing is known, so the model then keeps all texts.
+    """
     tokens, counts, targets = labelled_sample(documents, ratings, sample_rows, text_features, ["grade"])
     if not tokens:
-        raise ValueError("no rated document has text")
+        return OrdinalModel(np.array([REPEATED]), np.zeros(1), np.array([-np.inf]))
     grades = targets[:, 0]
     columns = np.unique(np.concatenate([telling_features(tokens, grades > k, features // max(1, grades.max()))
                                         for k in range(max(1, grades.max()))]))

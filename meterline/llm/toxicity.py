@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.llm.quality import OrdinalModel, fit_ordinal
-from meterline.llm.textfeatures import labelled_sample, sample_shares, shares, telling_features, stem_features
+from meterline.llm.textfeatures import REPEATED, labelled_sample, sample_shares, shares, telling_features, stem_features
 from meterline.sources.tables import read_table
 
 SAMPLE_ROWS = 8000
@@ -61,10 +61,13 @@ def fit_chain(tokens: list[np.ndarray], counts: list[np.ndarray], targets: np.nd
 
 
 def train_chain(documents: DataFrame, labels: DataFrame, names: list[str], sample_rows: int = SAMPLE_ROWS) -> Chain:
-    """Chain fitted on at most ``sample_rows`` documents labelled 0/1 in every column of ``names``."""
+    """Chain fitted on at most ``sample_rows`` documents labelled 0/1 in every column of ``names``.
+
+    Without any labelled text nothing is known, so the chain then takes no text as harmful.
+    """
     tokens, counts, targets = labelled_sample(documents, labels, sample_rows, stem_features, names)
     if not tokens:
-        raise ValueError("no labelled document has text")
+        return Chain(names, [OrdinalModel(np.array([REPEATED]), np.zeros(1 + i), np.array([np.inf])) for i in range(len(names))])
     return fit_chain(tokens, counts, targets, names)
 
 

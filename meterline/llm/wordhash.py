@@ -55,6 +55,16 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def small_batches(batches, column: str = "text", size: int = 1 << 22):
+    """The rows of Arrow batches in parts whose texts have about ``size`` bytes, so that long texts need no more memory."""
+    for batch in batches:
+        bounds, start = utf8_buffers(batch.column(column))[1], 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def hashed_words(texts: pa.Array, codes: np.ndarray, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word (or of its ``first_bytes``) of every text, in order, and each text's bounds in that array."""
     return hashed_bytes(*utf8_buffers(texts), codes, first_bytes)

@@ -63,6 +63,24 @@ def test_empty_tables(spark, documents):
         .agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_models_without_labels(spark, documents):
+    """Nothing is rejected, and empty tables give empty results."""
+    ratings = spark.createDataFrame([], "doc_id long, grade int, toxic int")
+    for rows in (documents, documents.limit(0)):
+        graded = quality.grade_documents(rows, quality.train_quality(rows, ratings)).where("doc.text rlike '[a-z]'").collect()
+        assert all(r.keep for r in graded) and bool(graded) == (rows is documents)
+        scored = toxicity.score_documents(rows, toxicity.train_chain(rows, ratings, ["toxic"]))
+        assert scored.where("toxic_probability > 0.01").count() == 0
+
+
+def test_lines_of_documents_that_share_an_id(spark):
+    """Only the repeated line goes, whether ids are equal or missing."""
+    for doc_id in (1, None):
+        rows = spark.createDataFrame([(doc_id, "one line of words\nonly here it stands"), (doc_id, "one line of words\nquite another text")], "doc_id long, text string")
+        found = sorted(r.text for r in line_dedup.drop_repeated_lines(rows.coalesce(1)).collect())
+        assert found == ["one line of words\nonly here it stands", "quite another text"]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(31, 30), (30, 30)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
