@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 
 from meterline.functions import jsonkinds as J
 from meterline.operators.committed import CommittedTables
-from meterline.plans.api import documents, load_status, replace_load
+from meterline.plans.api import USABLE_DOCS_SQL, documents, load_status, replace_load
 from meterline.session import workspace
 from meterline.sources.tables import read_table
 
 VERSION = "collection string, id string, version long, valid_from string, valid_to string, value string, body string"
 LOADS = "collection string, load_id string, number long"
+#: Collection and field that refer to documents, the collection they are in, and whether the field is an array.
+LINKS = [("launches", "rocket", "rockets", False), ("launches", "crew", "crew", True), ("crew", "launches", "launches", True)]
 
 
 def json_value(v: object) -> str:
@@ -111,5 +113,44 @@ def launch_record(current: DataFrame) -> DataFrame:
         "rocket_id", "name", count["upcoming"], count["launches"], count["successes"], count["failures"], rate.alias("success_rate"), count["payloads"])
 
 
+def broken_links(docs: DataFrame) -> DataFrame:
+    """Ids that documents refer to but that no document of the target collection in the same load has.
+
+    ``docs`` has ``table_name``, ``load_id`` and ``body``. References are counted per target before they meet the ids.
+    """
+    doc = J.parse_document(F.col("body"))
+    parsed = docs.select(F.col("table_name").alias("collection"), "load_id", doc.alias("doc"), J.field(doc, "id").alias("key")) \
+        .withColumn("id", F.when(J.is_string(F.col("key")), J.as_string(F.col("key"))))
+    links = [F.struct(F.lit(collection).alias("source"), F.lit(f"{collection}.{name}").alias("link"), F.lit(target).alias("target"),
+                      (F.try_variant_get("doc", f"$.{name}", "array<variant>") if many else F.array(J.field(F.col("doc"), name))).alias("values"))
+             for collection, name, target, many in LINKS]
+    references = parsed.select("collection", "load_id", "id", F.explode(F.array(*links)).alias("l")).where("l.source = collection") \
+        .select("load_id", "id", "l.link", F.col("l.target").alias("collection"), F.explode("l.values").alias("v")).where(J.is_string(F.col("v"))) \
+        .groupBy("load_id", "link", "collection", J.as_string(F.col("v")).alias("target_id")) \
+        .agg(F.count("*").alias("num_references"), F.countDistinct("id").alias("num_documents"))
+    known = parsed.where("id IS NOT NULL").select("load_id", "collection", F.col("id").alias("target_id")).distinct()
+    return references.join(known, ["load_id", "collection", "target_id"], "left_anti") \
+        .select("load_id", "link", "target_id", "num_references", "num_documents")
+
+
+def run_snapshot_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return broken_links(documents(read_table(spark, data_dir, "api_raw")))
+
+
 def run_rocket_launch_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return launch_record(replace_load(spark, read_table(spark, data_dir, "api_raw"), workspace(spark, "launch-record")))
+
+
+def _references_sql(collection: str, field: str, target: str, many: bool) -> str:
+    values = f"unnest(json_extract(body, '$.{field}[*]'))" if many else f"json_extract(body, '$.{field}')"
+    return f"select load_id, '{collection}.{field}' as link, '{target}' as target, id, {values} as v from d where collection = '{collection}'"
+
+
+SNAPSHOT_LINK_AUDIT_SQL = f"""
+with d as (select *, case when json_type(body, '$.id') = 'VARCHAR' then body ->> '$.id' end as id from ({USABLE_DOCS_SQL})),
+r as ({" union all ".join(_references_sql(*link) for link in LINKS)}),
+s as (select load_id, link, target, id, v ->> '$' as target_id from r where json_type(v) = 'VARCHAR')
+select load_id, link, target_id, count(*)::bigint as num_references, count(distinct id)::bigint as num_documents
+from s where not exists (select 1 from d where d.load_id = s.load_id and d.collection = s.target and d.id = s.target_id)
+group by 1, 2, 3
+"""
