@@ -12,7 +12,7 @@ import base64
 import os
 import re
 import zlib
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,25 @@ class WordIds(dict):
     def __init__(self, rank_file: str):
         import tiktoken
 
+        self.rank_file = rank_file
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=PRETOKENS, mergeable_ranks=ranks,
                                           special_tokens={END_OF_TEXT: len(ranks)})
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            found = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # it cannot split very long runs of white space
+            found = self.slow.encode(text, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
+
+    @cached_property
+    def slow(self):
+        """A tokenizer that splits any text, from the .json file of the same vocabulary beside the ranks."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.splitext(self.rank_file)[0] + ".json")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:

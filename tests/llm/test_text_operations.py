@@ -159,6 +159,15 @@ def test_word_by_word_ids(text):
     assert words.encode(text) == words.ids(text)
 
 
+def test_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "\n" * 1_000_000 + "a"
+    ids = packing.word_ids(os.path.join(folder, "byte_bpe_50k.tiktoken")).encode(text)
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+
 def test_window_plan_uses_every_piece_once():
     histogram = np.random.default_rng(1).integers(0, 9, 2049)
     histogram[0] = 0
@@ -314,6 +323,12 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in found.where("n_notices > 0").collect()} == {1000: ["mit"], 1001: ["apache"]}
 
 
+def test_licences_without_ordinary_paragraphs(spark):
+    rows = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()} == {1: ["mit"], 2: []}
+    assert licences.scan_licences(rows.limit(0)).isEmpty()
+
+
 def test_one_document_of_each_group_stays_whatever_its_id(spark):
     import corpus_pipeline
 
