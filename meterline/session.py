@@ -62,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of what lies in the folder ``path``; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "*")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+    return {status.getPath().getName() for status in found}
+
+
 def read_partitioned_parquet(spark: SparkSession, path: str, schema=None):
     """Parquet folder whose partition values stay strings (``1674445100.000002`` is a load id, not a number)."""
     key = "spark.sql.sources.partitionColumnTypeInference.enabled"
