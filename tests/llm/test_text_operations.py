@@ -87,6 +87,20 @@ def test_components_of_a_chain(spark):
     assert found == {i: 0 for i in range(21)} | {30: 30, 31: 30}
 
 
+def test_links_of_a_group_that_fills_many_lists(spark):
+    """Each node is in as many lists with leaders of their own as its number, but adds only few comparisons and links."""
+    entries = spark.range(40).selectExpr("id AS node", "explode(sequence(0L, id)) AS list", "struct(id AS place) AS info")
+    compared = []
+
+    def similar(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    links = components.linked_within_lists(entries, lambda x, y: F.lit(True), similar)
+    assert {r.component for r in components.connected_components(links).collect()} == {0}
+    assert sum(compared) < 80 and links.count() < 80
+
+
 def test_passages(spark, documents, rows):
     items = [(1, rows[3][1][:150]), (2, "TWO words"), (3, None), (4, ""), (None, "one"), (5, rows[3][1][:150]), (6, prose(77, 14))]
     windows = {}
