@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
 
@@ -94,3 +95,10 @@ def test_file_names_are_kept_as_they_are(spark, scratch):
         with open(os.path.join(scratch, "inbox", name), "w") as f:
             f.write("{}")
     assert sorted(r.file_name for r in poll_folder(spark, scratch + "/inbox", "box", 1).collect()) == sorted(names)
+
+
+def test_result_files_are_written_by_several_tasks(spark, scratch):
+    rows = [("a.json", 1.0, 1, 5, 2, "Tuesday", 3, "box", f"name{i}") for i in range(40)]
+    requests.write_results(spark.createDataFrame(rows, requests.RESULT_SCHEMA), f"{scratch}/results")
+    files = [f.name for f in pathlib.Path(scratch, "results").rglob("part-*.parquet")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
