@@ -3,7 +3,8 @@
 A manifest DataFrame (``feed, asset, partition_key, url, path``) is fetched with ``mapInPandas``: each task opens its
 URLs with the standard library opener (``http``, ``https``, ``file`` and ``data`` URLs) and, for an HTTP 200 answer only,
 copies the bytes piece by piece to a temporary name beside the target, which is then moved into place. A file of any
-size therefore needs little memory, and a landing that breaks off leaves the earlier file whole. Paths may be on any
+size therefore needs little memory, and a landing that breaks off leaves the earlier file whole. Rows that name the
+same URL and path share one download. Paths may be on any
 file system that PyArrow opens by its URI, such as ``s3://``, ``gs://``, ``hdfs://`` or a mounted folder.
 """
 
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MANIFEST = ["feed", "asset", "partition_key", "url", "path"]
-STATUS_SCHEMA = ("feed string, asset string, partition_key string, url string, path string, http_status int, "
-                 "bytes long, landed boolean, error string")
+DOWNLOAD_SCHEMA = "url string, path string, http_status int, bytes long, landed boolean, error string"
+STATUS_SCHEMA = f"feed string, asset string, partition_key string, {DOWNLOAD_SCHEMA}"
 PIECE = 1 << 20  # bytes that are held at once
 
 
@@ -86,12 +87,13 @@ def _fetcher(opener: Callable[[str], tuple[int, BinaryIO | None]]):
                 except Exception as exc:  # network failures are reported per file, not fatal
                     error = f"{type(exc).__name__}: {exc}"
                 out.append((*row, status, size, size is not None, error))
-            yield pd.DataFrame(out, columns=[*MANIFEST, "http_status", "bytes", "landed", "error"])
+            yield pd.DataFrame(out, columns=["url", "path", "http_status", "bytes", "landed", "error"])
     return fetch
 
 
 def fetch_files(manifest: DataFrame, opener: Callable[[str], tuple[int, BinaryIO | None]] = open_url) -> DataFrame:
-    """Fetch every manifest row on the executors and land 200 answers; one status row each."""
+    """Fetch the URL of every manifest row on the executors, once for each path, and land 200 answers; one status row each."""
     rows = manifest.select(*MANIFEST)
-    return rows.repartition(max(1, rows.sparkSession.sparkContext.defaultParallelism)).mapInPandas(
-        _fetcher(opener), STATUS_SCHEMA)
+    downloads = rows.select("url", "path").distinct().repartition(max(1, rows.sparkSession.sparkContext.defaultParallelism)) \
+        .mapInPandas(_fetcher(opener), DOWNLOAD_SCHEMA).withColumnsRenamed({"url": "from", "path": "to"})
+    return rows.join(downloads, F.col("url").eqNullSafe(F.col("from")) & F.col("path").eqNullSafe(F.col("to"))).drop("from", "to")

@@ -37,3 +37,21 @@ def test_every_feed_has_its_own_files(spark, scratch):
     assert sum(r.landed for r in status) == 6 and len({r.path for r in status}) == 7
     found = file_catalogue(spark, spark.createDataFrame(status, fetch.STATUS_SCHEMA)).collect()
     assert {(r.feed, r.asset, r.partition_key, "data:," + r.content) for r in found} == set(rows[:6])
+
+
+def test_feeds_that_take_the_same_file_share_it(spark, scratch):
+    rows = [(feed, "trips_file", "2023-01-01", "data:,trips") for feed in ("yellow", "green", "blue")]
+    rows += [("yellow", "trips_file", "2023-02-01", "data:,trips"), ("yellow", "zones_file", None, None), ("green", "zones_file", None, None)]
+    opened = spark.sparkContext.accumulator(0)
+
+    def opener(url):
+        opened.add(1)
+        return fetch.open_url(url)
+
+    wanted = spark.createDataFrame(rows, "feed string, asset string, partition_key string, url string")
+    status = fetch.fetch_files(fetch_manifest(wanted, scratch + "/landing"), opener).collect()
+    assert sorted((r.feed, r.asset, r.landed) for r in status) == sorted((feed, asset, url is not None) for feed, asset, _, url in rows)
+    assert len({r.path for r in status if r.landed}) == 2 and opened.value == 4
+    assert sorted(name for _, _, names in os.walk(scratch + "/landing") for name in names) == ["taxi_trips_2023-01.parquet", "taxi_trips_2023-02.parquet"]
+    found = file_catalogue(spark, spark.createDataFrame(status, fetch.STATUS_SCHEMA)).collect()
+    assert len(found) == 4 and {r.content for r in found} == {"trips"}
