@@ -35,11 +35,12 @@ def trip_record_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 
 def load_trip_files(spark: SparkSession, landing: str, table_location: str, checkpoint: str,
-                    files_per_batch: int = 100) -> None:
+                    files_per_batch: int = 10_000) -> None:
     """Replace the months whose files have arrived since the last run.
 
     The stream only tells which months changed. Each of them is then loaded from all of its landed
     files, so a month may come in several files and batches, and one whose files are empty is cleared.
+    A batch reads only names, and takes many, as each batch loads its months whole.
     """
     arrivals = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", files_per_batch).load(landing)
