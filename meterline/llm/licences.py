@@ -1,15 +1,15 @@
 """Find licence notices with a trained paragraph classifier.
 
 A sparse multinomial logistic regression over words and word pairs predicts the licence family of a paragraph
-(a line) or the class ``unknown``. It learns from notices set into ordinary paragraphs of the corpus. The
-threshold is calibrated on paragraphs that were held out, and a prediction counts only if the paragraph also
-holds most of the telling words and pairs of one of the family's notices. Scoring joins word pairs with the table of weights.
+(a line) or the class ``unknown``. It learns from notices set into half of all ordinary paragraphs of the corpus. The
+threshold is calibrated on the other half, and a prediction counts only if the paragraph also holds most of the telling
+words and pairs of one of the family's notices. Scoring joins word pairs with the table of weights.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,6 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
 }
 UNKNOWN = "unknown"
-SAMPLE_ROWS = 8000  # documents that give one ordinary paragraph each, half for training and half for calibration
 FALSE_ALARMS = 0.001  # share of ordinary paragraphs that may pass the threshold
 TEMPLATE_SHARE = 0.8
 
@@ -47,52 +46,45 @@ def grams(of: str) -> Column:
     return F.array_distinct(F.concat(F.col(of), pairs))
 
 
-def notices(spark: SparkSession) -> DataFrame:
-    rows = [(family, text) for family, texts in NOTICES.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, notice string").select("family", "notice", words("notice").alias("template"))
+def notice_grams(spark: SparkSession) -> list[tuple[str, list[str]]]:
+    """Family, words and word pairs of each notice."""
+    rows = spark.createDataFrame([(family, text) for family, texts in NOTICES.items() for text in texts], "family string, notice string")
+    return [(r["family"], sorted(r["grams"])) for r in rows.select("family", words("notice").alias("words"))
+            .select("family", grams("words").alias("grams")).collect()]
 
 
-def ordinary_paragraphs(documents: DataFrame, sample_rows: int) -> DataFrame:
-    """``number`` and ``line`` of one ordinary paragraph each from ``sample_rows`` documents, about half of them ``held`` out.
+def paragraphs(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Every paragraph's ``id``, ``number`` (a hash of the id), ``grams`` (those of the ``vocabulary``, in its order), and whether it is
+    ``ordinary``, which means that it does not look like a notice."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return lines.select(F.struct("doc_id", "line").alias("id"), F.xxhash64("doc_id", "line").alias("number"), words("text").alias("words"),
+                        (~F.col("text").rlike("(?i)licen[cs]|copyright|\\bCC BY")).alias("ordinary")) \
+        .select("id", "number", "ordinary", F.array_intersect(F.array(*map(F.lit, vocabulary)), grams("words")).alias("grams"))
 
-    Documents are chosen by the hash of their ids alone, so that no other text leaves its task.
+
+def training_rows(plain: DataFrame, known: list[tuple[str, list[str]]]) -> DataFrame:
+    """``family``, ``grams`` and ``count`` of ordinary paragraphs, three in four of them with a notice set in or in their place,
+    and of each notice alone, so that a corpus without ordinary paragraphs can be scanned too.
+
+    Paragraphs that hold the same words and pairs of notices are one row.
     """
-    numbered = documents.where("text IS NOT NULL").withColumn("number", F.xxhash64("doc_id"))
-    chosen = numbered.select("number").distinct().orderBy("number").limit(sample_rows)
-    lines = numbered.join(F.broadcast(chosen), "number", "left_semi").withColumn("lines", F.split("text", "\n"))
-    line = F.get("lines", F.pmod("number", F.size("lines")).cast("int"))
-    return lines.select("number", line.alias("line")).groupBy("number").agg(F.min("line").alias("line")) \
-        .where("NOT line RLIKE '(?i)licen[cs]|copyright|\\\\bCC BY'") \
-        .withColumn("held", F.pmod(F.shiftright("number", 32), F.lit(2)) == 1)
-
-
-def training_rows(plain: DataFrame) -> DataFrame:
-    """``family`` and ``grams`` of ordinary paragraphs, three in four of them with a notice set in or in their place,
-    and of each notice alone, so that a corpus without ordinary paragraphs can be scanned too."""
-    known = [(f, t) for f, texts in NOTICES.items() for t in texts]
-    notice = F.get(F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("notice")) for f, t in known]),
+    notice = F.get(F.array(*[F.struct(F.lit(f).alias("family"), F.array(*map(F.lit, g)).alias("grams")) for f, g in known]),
                    F.pmod(F.shiftright("number", 8), F.lit(len(known))).cast("int"))
     kind = F.pmod("number", F.lit(4))
-    text = F.when(kind == 0, F.col("line")).when(kind == 1, notice["notice"]).otherwise(F.concat_ws(" ", "line", notice["notice"]))
-    mixed = plain.select(F.when(kind == 0, UNKNOWN).otherwise(notice["family"]).alias("family"), text.alias("text"))
-    alone = plain.sparkSession.createDataFrame([(UNKNOWN, ""), *known], "family string, text string")
-    return mixed.unionAll(alone).select("family", words("text").alias("words")).select("family", grams("words").alias("grams"))
+    held = F.when(kind == 0, F.col("grams")).when(kind == 1, notice["grams"]).otherwise(F.array_union("grams", notice["grams"]))
+    mixed = plain.select(F.when(kind == 0, UNKNOWN).otherwise(notice["family"]).alias("family"), held.alias("grams"))
+    alone = plain.sparkSession.createDataFrame([(UNKNOWN, []), *known], "family string, grams array<string>")
+    return mixed.unionAll(alone).groupBy("family", F.array_sort("grams").alias("grams")).count()
 
 
-def train(plain: DataFrame) -> tuple[DataFrame, list[str], list[float]]:
+def train(plain: DataFrame, known: list[tuple[str, list[str]]], vocabulary: list[str]) -> tuple[DataFrame, list[str], list[float]]:
     """Weights (``gram``, one column per family), the families, and their intercepts, learned from ordinary paragraphs."""
-    spark = plain.sparkSession
-    vocabulary = sorted({g for r in notices(spark).select(grams("template").alias("g")).collect() for g in r["g"]})
-    families = [UNKNOWN, *NOTICES]
-    known = F.array(*map(F.lit, vocabulary))
-    path = workspace(spark, "licence-training")
-    training_rows(plain).select(
-        F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double").alias("position"),
-        F.array_intersect("grams", known).alias("grams")).write.parquet(path)
-    rows = spark.read.parquet(path).select("position", array_to_vector(
-        F.transform(known, lambda g: F.array_contains("grams", g).cast("double"))).alias("features"))
-    model = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=1.0, maxIter=60, standardization=False) \
-        .fit(rows.withColumn("label", F.col("position") - 1))
+    spark, families, path = plain.sparkSession, [UNKNOWN, *NOTICES], workspace(plain.sparkSession, "licence-training")
+    position = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double")
+    training_rows(plain, known).select((position - 1).alias("label"), "grams", F.col("count").cast("double").alias("count")).write.parquet(path)
+    rows = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features") \
+        .transform(spark.read.parquet(path))
+    model = LogisticRegression(weightCol="count", regParam=0.002, elasticNetParam=1.0, maxIter=60, standardization=False).fit(rows)
     matrix = model.coefficientMatrix.toArray()
     weights = [(g, *map(float, matrix[:, i])) for i, g in enumerate(vocabulary) if matrix[:, i].any()]
     found = families[:model.numClasses]
@@ -106,7 +98,7 @@ def scored(lines: DataFrame, weights: DataFrame, families: list[str], intercepts
     The table of weights has at most one row per word and pair of ``NOTICES``, so it is broadcast.
     """
     sums = [F.sum(f"`{f}`").alias(f) for f in families]
-    hits = lines.select("id", F.explode(grams("words")).alias("gram")).join(F.broadcast(weights), "gram") \
+    hits = lines.select("id", F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram") \
         .groupBy("id").agg(F.collect_set("gram").alias("grams"), *sums)
     odds = [F.exp(F.col(f"`{f}`") + b) for f, b in zip(families, intercepts)]
     best = F.array_max(F.array(*[F.struct(o.alias("odds"), F.lit(f).alias("family")) for f, o in zip(families, odds)]))
@@ -114,31 +106,39 @@ def scored(lines: DataFrame, weights: DataFrame, families: list[str], intercepts
 
 
 def calibrated(held: DataFrame, weights: DataFrame, families: list[str], intercepts: list[float]) -> float:
-    """The probability that all but a share of ``FALSE_ALARMS`` of held-out ordinary paragraphs stay below, at least 0.5."""
-    alarms = scored(held.select(F.col("number").alias("id"), words("line").alias("words")), weights, families, intercepts) \
-        .where(F.col("family") != UNKNOWN)
-    every = held.select(F.col("number").alias("id")).join(alarms, "id", "left").select(F.coalesce("probability", F.lit(0.0)).alias("p"))
-    return max(0.5, every.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0] or 0)
+    """The probability that all but a share of ``FALSE_ALARMS`` of held-out ordinary paragraphs stay below, at least 0.5.
+
+    The quantile is taken over all alarms, to within a hundred-thousandth of their number.
+    """
+    alarms = scored(held, weights, families, intercepts).where(F.col("family") != UNKNOWN).select("probability")
+    path = workspace(held.sparkSession, "licence-alarms")
+    alarms.write.parquet(path)
+    alarms = held.sparkSession.read.schema(alarms.schema).parquet(path)
+    allowed, raised = FALSE_ALARMS * held.count(), alarms.count()
+    if raised <= allowed:
+        return 0.5
+    return max(0.5, alarms.agg(F.percentile_approx("probability", F.lit(1 - allowed / raised), F.lit(100_000))).first()[0])
 
 
-def scan_licences(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def scan_licences(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``licences`` (sorted families found) and ``n_notices`` (paragraphs that hold one) of each row.
 
     Needs ``doc_id`` and ``text``. Null and empty texts hold no notice, and an empty table gives none. Rows that repeat a ``doc_id`` (null
     counts as one) are treated as one document and give equal rows.
     """
-    path = workspace(documents.sparkSession, "licence-sample")
-    ordinary_paragraphs(documents, sample_rows).write.parquet(path)
-    sample = documents.sparkSession.read.parquet(path)
-    weights, families, intercepts = train(sample.where("NOT held"))
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")) \
-        .select(F.struct("doc_id", "line").alias("id"), words("text").alias("words"))
-    threshold = calibrated(sample.where("held"), weights, families, intercepts)
+    spark, path = documents.sparkSession, workspace(documents.sparkSession, "licence-paragraphs")
+    known = notice_grams(spark)
+    vocabulary = sorted({g for _, of in known for g in of})
+    lines = paragraphs(documents, vocabulary)
+    lines.write.parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
+    held = F.pmod(F.shiftright("number", 32), F.lit(2)) == 1
+    weights, families, intercepts = train(lines.where(F.col("ordinary") & ~held), known, vocabulary)
+    threshold = calibrated(lines.where(F.col("ordinary") & held), weights, families, intercepts)
     found = scored(lines, weights, families, intercepts).where((F.col("family") != UNKNOWN) & (F.col("probability") > threshold))
     weighted = {r["gram"] for r in weights.select("gram").collect()}
-    templates = F.array(*[F.struct(F.lit(r["family"]).alias("family"), F.array(*map(F.lit, sorted(weighted & set(r["g"])))).alias("grams"))
-                          for r in notices(documents.sparkSession).select("family", grams("template").alias("g")).collect()
-                          if weighted & set(r["g"])])
+    templates = F.array(*[F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, sorted(weighted & set(of)))).alias("grams"))
+                          for family, of in known if weighted & set(of)])
     confirmed = found.withColumn("templates", templates).where(F.exists(
         "templates", lambda t: (t["family"] == F.col("family")) &
         (F.size(F.array_intersect(t["grams"], F.col("grams"))) >= TEMPLATE_SHARE * F.size(t["grams"]))))

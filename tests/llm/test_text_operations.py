@@ -337,6 +337,14 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in found.where("n_notices > 0").collect()} == {1000: ["mit"], 1001: ["apache"]}
 
 
+def test_licence_training_counts_every_ordinary_paragraph(spark):
+    known = licences.notice_grams(spark)
+    rows = spark.createDataFrame([(i, f"the use of {WORDS[i % 9]}\nor in the file") for i in range(6000)], "doc_id long, text string")
+    plain = licences.paragraphs(rows, sorted({g for _, of in known for g in of})).where("ordinary")
+    assert plain.count() == 12_000
+    assert licences.training_rows(plain, known).agg(F.sum("count")).first()[0] == 12_000 + len(known) + 1
+
+
 def test_licences_without_ordinary_paragraphs(spark):
     rows = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string")
     assert {r.doc_id: r.licences for r in licences.scan_licences(rows).collect()} == {1: ["mit"], 2: []}
