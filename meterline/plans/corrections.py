@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from meterline.operators.partitioned import PartitionedTable
 from meterline.operators.versioned import VersionedSummary
-from meterline.plans.requests import (VERSION_KEY, answer_valid_requests, newest_per_name, read_results, request_names,
-                                      results_per_name, write_results)
+from meterline.plans.requests import (VERSION_KEY, answer_valid_requests, log_results, logged_results, newest_per_name, request_names,
+                                      results_per_name)
 from meterline.plans.trips import file_to_trips, load_trip_month
 from meterline.session import workspace
 
@@ -19,8 +19,8 @@ FIGURE = [*NAME, "hour_of_day", "day_of_week_num"]
 
 def reload_month_and_correct(table: PartitionedTable, zones: DataFrame, validated: DataFrame, results: str,
                              file_rows: DataFrame, month: str) -> DataFrame:
-    """Replace a month of the trips table and answer those requests again whose stored ``results`` count trips of its old or
-    new file. Returns every figure that changed, with its old and new number of trips.
+    """Replace a month of the trips table and answer those requests again whose stored ``results`` (a log of them) count trips of
+    its old or new file. Returns every figure that changed, with its old and new number of trips.
 
     The names of these requests are noted down before the month changes, so that a run which breaks off leaves them to the
     next one. All other results stay as they are stored.
@@ -38,10 +38,10 @@ def reload_month_and_correct(table: PartitionedTable, zones: DataFrame, validate
     again = winners.join(names, NAME, "left_semi").drop("request_name")
     results_per_name(answer_valid_requests(table.read(), zones, again), again).write.parquet(f"{root}/answers")
     answers = spark.read.parquet(f"{root}/answers")
-    old = read_results(spark, results).join(names, NAME, "left_semi").select(*FIGURE, F.col("num_trips").alias("old"))
+    old = logged_results(spark, results).join(names, NAME, "left_semi").select(*FIGURE, F.col("num_trips").alias("old"))
     new = answers.where("num_trips IS NOT NULL").select(*FIGURE, F.col("num_trips").alias("new"))
     old.join(new, FIGURE, "full").select(*FIGURE, F.coalesce("old", F.lit(0)).alias("old_trips"), F.coalesce("new", F.lit(0)).alias("new_trips")) \
         .where("old_trips != new_trips").write.parquet(f"{root}/changes")
-    write_results(answers, results)
+    log_results(answers, results)
     pending.write(spark.createDataFrame([], pending.schema))
     return spark.read.parquet(f"{root}/changes")

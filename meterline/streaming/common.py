@@ -25,7 +25,7 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """Rows written by earlier batches (all of them, or those with ``batch_id < before``)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
-    df = read_partitioned_parquet(spark, path).withColumn("batch_id", F.col("batch_id").cast("long"))
+    df = read_partitioned_parquet(spark, path, schema + ", batch_id string").withColumn("batch_id", F.col("batch_id").cast("long"))
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 

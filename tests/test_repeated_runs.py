@@ -102,3 +102,18 @@ def test_result_files_are_written_by_several_tasks(spark, scratch):
     requests.write_results(spark.createDataFrame(rows, requests.RESULT_SCHEMA), f"{scratch}/results")
     files = [f.name for f in pathlib.Path(scratch, "results").rglob("part-*.parquet")]
     assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+
+
+def test_logged_results_take_a_few_files(spark, scratch):
+    def store(trips, mtime, names, batch_id=None):
+        rows = [(f"{name}.json", mtime, 1, trips and 5, 2, "Tuesday", trips, "box", name) for name in names]
+        requests.log_results(spark.createDataFrame(rows, requests.RESULT_SCHEMA).coalesce(2), path, batch_id)
+        return {r.request_name: r.num_trips for r in requests.logged_results(spark, path).collect()}
+
+    path, names = scratch + "/results", [str(i) for i in range(40)]
+    first = dict.fromkeys(names, 3)
+    assert store(3, 2.0, names, 0) == store(3, 2.0, names, 0) == first
+    assert len(list(pathlib.Path(path).rglob("part-*.parquet"))) <= 2
+    assert store(9, 1.0, ["0"]) == first  # an older version changes nothing
+    assert store(4, 2.0, ["1"]) == first | {"1": 4}  # the same version, answered again
+    assert store(None, 3.0, ["2"]) == {k: v for k, v in (first | {"1": 4}).items() if k != "2"}
