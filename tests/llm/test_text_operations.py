@@ -216,6 +216,36 @@ def edit_similarity(a, b):
     return 1 - row[-1] / max(len(a), len(b))
 
 
+def test_edits_within_a_bound():
+    rng = np.random.default_rng(6)
+    pairs = [("".join(rng.choice(list("abé😀"), rng.integers(1, 90))), rng.integers(0, 12)) for _ in range(150)]
+    pairs = [(x, "".join(c for c in x if rng.random() > 0.05) + "ab" * int(rng.integers(0, 3)), k) for x, k in pairs]
+    pairs += [(x, y, k) for (x, _, k), (y, _, _) in zip(pairs, pairs[1:])]
+    xs, ys, most = zip(*pairs)
+    exact = [round((1 - edit_similarity(x, y)) * max(len(x), len(y))) <= k for x, y, k in pairs]
+    assert line_dedup.edits_within(xs, ys, np.array(most)).tolist() == exact and 20 < sum(exact) < 200
+    for x, y, k in [("a" * 9, "a" * 90, 0), ("a" * 90, "a" * 9, 3), ("ab", "ab", 0), ("ab", "abc", 0), ("abc", "ab", 1)]:
+        assert line_dedup.edits_within([x], [y], np.array([k])).tolist() == [edit_similarity(x, y) >= 1 - (k + 1e-9) / max(len(x), len(y))]
+
+
+def test_lines_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    """Unlike lines with one passage in common, at different places, cost no comparison of their texts."""
+    passage, seen = prose(70, 6), spark.sparkContext.accumulator(0)
+    whole = line_dedup._confirmed
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield from whole([batch])
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    rng = np.random.default_rng(8)
+    lines = ["".join(rng.choice(list("abcdefghijklm "), 20 + 40 * i)) + f" {passage} " + "".join(rng.choice(list("nopqrstuvwxyz "), 420 - 40 * i))
+             for i in range(10)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(lines)) and seen.value == 0
+
+
 def test_edited_lines_are_found(spark):
     """One word in ten, at least one, is replaced by another made-up one, in lines of several lengths."""
     rng, pairs = np.random.default_rng(4), []
