@@ -271,6 +271,13 @@ def test_edited_lines_are_found(spark):
     assert len(recall) == 5 and min(recall.values()) >= 0.95, recall
 
 
+def test_marks_after_every_word_are_edits(spark):
+    line = "tre de, reç eaureê trementé aieauquetion rereelle des rétre ètionellepa."  # made up for the test
+    rows = [(1, line), (2, line.replace(" ", "!! "))]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {1: line, 2: ""}
+
+
 def test_short_lines_that_repeat_exactly(spark):
     rows = [(1, "Yes\n\n}\nno\n"), (2, "yes\n\n} \nnot so\n"), (3, "two words\ntwo  WORDS\nno")]
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
